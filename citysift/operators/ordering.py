@@ -89,7 +89,8 @@ def rank_within_groups(
         .checkpoint(eager=True)
     )
     runs = tagged.groupBy("_part", *groups).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spec = Window.partitionBy(*groups) if groups else Window
+    earlier = spec.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(
         F.col("_part").alias("_rpart"),
         *[F.col(g).alias(f"_r_{g}") for g in groups],
