@@ -6,10 +6,12 @@ from citysift.sinks.files import (
     current_version,
     list_names,
     path_exists,
+    publish_tables,
     publish_version,
     read_current,
     read_table,
     refuse_existing,
+    touch,
     write_keyed_text,
     write_lines,
     write_single_text_file,
@@ -22,10 +24,12 @@ __all__ = [
     "current_version",
     "list_names",
     "path_exists",
+    "publish_tables",
     "publish_version",
     "read_current",
     "read_table",
     "refuse_existing",
+    "touch",
     "write_keyed_text",
     "write_lines",
     "write_single_text_file",

@@ -147,13 +147,36 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return versions[-1] if versions else None
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Creates an empty file (fails if it exists)."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, False).close()
+
+
+def _new_version_folder(root: str, version: int) -> str:
+    return f"{root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_version(df: DataFrame, root: str, version: int, partition_by: Sequence[str] = ()) -> str:
     """Writes ``df`` as snapshot ``version`` of the table at ``root``."""
-    folder = f"{root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+    folder = _new_version_folder(root, version)
     write_table(df, folder, partition_by=partition_by)
     return folder
 
 
+def publish_tables(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> str:
+    """Writes several tables as one snapshot: each in its own subfolder, then the success marker.
+
+    The marker is created only after every table is written, so the tables
+    of a snapshot become visible together or not at all.
+    """
+    folder = _new_version_folder(root, version)
+    for name, df in tables.items():
+        write_table(df, f"{folder}/{name}")
+    touch(spark, f"{folder}/{SUCCESS_MARKER}")
+    return folder
+
+
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The latest complete snapshot, or None when there is none."""
     cur = current_version(spark, root)
