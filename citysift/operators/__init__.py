@@ -12,6 +12,7 @@ from citysift.operators.aggregates import (
     log_histogram,
     merge_summaries,
     profile_counters,
+    sort_bins,
     summary_stats,
 )
 from citysift.operators.deliveries import deliveries, exclude_deliveries, latest_deliveries
@@ -58,6 +59,7 @@ __all__ = [
     "merge_summaries",
     "profile_counters",
     "rank_within_groups",
+    "sort_bins",
     "sort_within_groups",
     "summary_stats",
     "top_k",

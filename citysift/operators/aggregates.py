@@ -87,6 +87,16 @@ def log_histogram(
     return finish_histogram(bin_summaries(df, value, steps, keys), steps, keys, with_sum)
 
 
+def sort_bins(histogram: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Orders a histogram by (keys, bin) inside one partition.
+
+    Bins are bounded (at most 10 x steps + 2 for 32-bit values), so a
+    histogram without keys is small by construction; sorting it in one task
+    avoids the sampling job of a global range sort.
+    """
+    return histogram.coalesce(1).sortWithinPartitions(*_cols(keys), "bin")
+
+
 def dedup_max(df: DataFrame, keys: Sequence[str], value: str, floor: int | None = 0, count_as: str | None = None) -> DataFrame:
     """One row per distinct key with the greatest ``value``.
 

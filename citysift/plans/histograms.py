@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysift.functions import bin_lower_bound, check_steps, log_bin
-from citysift.operators import latest_deliveries, log_histogram, summary_stats
+from citysift.operators import latest_deliveries, log_histogram, sort_bins, summary_stats
 from citysift.plans.cities import clean_population_of
 from citysift.plans.sql_common import CITY_RECORDS_CTE, bin_sql, lower_bound_sql
 from citysift.sinks import refuse_existing, write_single_text_file
@@ -35,7 +35,7 @@ def population_log_histogram(spark: SparkSession, tables: str, steps: int = 10)
     deliveries all count.
     """
     check_steps(steps)
-    return histogram_of_lines(city_lines(spark, tables), steps).orderBy("bin")
+    return sort_bins(histogram_of_lines(city_lines(spark, tables), steps))
 
 
 def write_population_histogram(histogram: DataFrame, target: str) -> None:
@@ -61,7 +61,7 @@ def deduped_population_histogram(spark: SparkSession, tables: str, steps: int =
     """Histogram over the clean table: each (city, latitude, longitude) counts once."""
     check_steps(steps)
     clean = clean_population_of(city_lines(spark, tables))
-    return log_histogram(clean, "population", steps).orderBy("bin")
+    return sort_bins(log_histogram(clean, "population", steps))
 
 
 DEDUPED_POPULATION_HISTOGRAM_SQL = f"""
@@ -161,7 +161,7 @@ FROM valid_cities GROUP BY city, latitude, longitude
 def population_histogram_latest(spark: SparkSession, tables: str, steps: int = 10) -> DataFrame:
     """The log-scale histogram over the latest delivery of each file only."""
     check_steps(steps)
-    return histogram_of_lines(latest_deliveries(city_lines(spark, tables)), steps).orderBy("bin")
+    return sort_bins(histogram_of_lines(latest_deliveries(city_lines(spark, tables)), steps))
 
 
 POPULATION_HISTOGRAM_LATEST_SQL = f"""

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysift.operators import bin_summaries, deliveries, exclude_deliveries, finish_histogram
+from citysift.operators import bin_summaries, deliveries, exclude_deliveries, finish_histogram, sort_bins
 from citysift.plans.cities import DEDUP_KEYS, clean_population_of
 from citysift.plans.sql_common import CITY_RECORDS_CTE
 from citysift.session import fresh_work_dir
@@ -153,7 +153,7 @@ def read_histogram_store(spark: SparkSession, store: str, steps: int = 10) -> Da
     snap = _histogram_snapshot(spark, store)
     if snap is None:
         raise RuntimeError(f"no stored histogram in {store}")
-    return finish_histogram(snap[1].select(*SUMMARY_COLUMNS), steps).orderBy("bin")
+    return sort_bins(finish_histogram(snap[1].select(*SUMMARY_COLUMNS), steps))
 
 
 def incremental_histogram_merge(

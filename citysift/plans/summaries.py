@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysift.functions import bin_lower_bound, check_steps
-from citysift.operators import merge_summaries
+from citysift.operators import merge_summaries, sort_bins
 from citysift.plans.sql_common import lower_bound_sql
 from citysift.sources import population_summaries
 
@@ -56,9 +56,9 @@ FROM d GROUP BY country, bin
 def population_histogram_from_summaries(spark: SparkSession, tables: str, steps: int = 10) -> DataFrame:
     """One histogram over all countries and batches from stored summaries with the given steps."""
     merged = merge_summaries(distinct_summaries(population_summaries(spark, tables), steps), ["bin"])
-    return merged.select(
-        "bin", bin_lower_bound("bin", steps).alias("lower_bound"), "count", "min", "max", "mean"
-    ).orderBy("bin")
+    return sort_bins(
+        merged.select("bin", bin_lower_bound("bin", steps).alias("lower_bound"), "count", "min", "max", "mean")
+    )
 
 
 POPULATION_HISTOGRAM_FROM_SUMMARIES_SQL = f"""

@@ -26,6 +26,17 @@ def skip_header(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("byte_offset") != 0)
 
 
+def with_tokens(df: DataFrame, *keep: str) -> DataFrame:
+    """Selects ``keep`` plus ``tokens``, the split of ``value``, computed once per line.
+
+    The split is the costly step of parsing.  Put in a plain projection, the
+    optimizer would inline it into every filter and field that uses it and
+    split each line several times; emitting it from a one-row generator makes
+    it a column of its own that later filters and projections read.
+    """
+    return df.select(*keep, F.explode(F.array(split_fields("value"))).alias("tokens"))
+
+
 def city_records(lines: DataFrame, header: bool = True) -> DataFrame:
     """City lines split into the seven positional fields.
 
@@ -37,17 +48,10 @@ def city_records(lines: DataFrame, header: bool = True) -> DataFrame:
     fields they select.
     """
     df = skip_header(lines) if header else lines
-    tokens = split_fields("value")
+    keep = ("line_id", "file_name", "byte_offset", "arrived_at", "value")
+    tokens = F.col("tokens")
     fields = [field(tokens, i).alias(name) for i, name in enumerate(CITY_FIELDS)]
-    parsed = df.select(
-        "line_id",
-        "file_name",
-        "byte_offset",
-        "arrived_at",
-        "value",
-        F.size(tokens).alias("n_tokens"),
-        *fields,
-    )
+    parsed = with_tokens(df, *keep).select(*keep, F.size(tokens).alias("n_tokens"), *fields)
     return parsed.withColumn("population", parse_int32("population_raw")).withColumn(
         "country_key", lower_key("country")
     )
@@ -74,11 +78,14 @@ def region_records(lines: DataFrame) -> DataFrame:
     No line is a header.  ``country_key`` is the lower-cased country used as
     the join key; ``country`` stays as written.
     """
-    tokens = split_fields("value")
+    keep = ("line_id", "file_name", "arrived_at")
+    tokens = F.col("tokens")
     fields = [field(tokens, i).alias(name) for i, name in enumerate(REGION_FIELDS)]
-    return lines.select(
-        "line_id", "file_name", "arrived_at", F.size(tokens).alias("n_tokens"), *fields
-    ).withColumn("country_key", lower_key("country"))
+    return (
+        with_tokens(lines, *keep)
+        .select(*keep, F.size(tokens).alias("n_tokens"), *fields)
+        .withColumn("country_key", lower_key("country"))
+    )
 
 
 def usable_regions(lines: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from citysift.operators import (
     finish_histogram,
     latest_lookup,
     profile_counters,
+    sort_bins,
 )
 from citysift.plans.cities import DEDUP_KEYS
 from citysift.session import fresh_work_dir
@@ -93,7 +94,7 @@ def stream_population_histogram(
     """The log-scale histogram kept current over streamed city lines."""
     checkpoint, output = _locations(spark, "population-histogram-stream", checkpoint, output)
     run_population_histogram_stream(spark, tables, checkpoint, output, steps, max_files_per_trigger)
-    return finish_histogram(_latest(spark, output), steps).orderBy("bin")
+    return sort_bins(finish_histogram(_latest(spark, output), steps))
 
 
 def run_city_profile_stream(
