@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Text formats keep timestamps to the microsecond, as Parquet and ORC do.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TEXT_FORMATS = ("csv", "json")
+# CSV marker of a null, so that empty strings survive a round trip.
+CSV_NULL = "\\N"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -86,8 +92,16 @@ def write_table(
 ) -> None:
     """Writes a table in a chosen format; by default refuses an existing target."""
     writer = df.write.mode(mode).format(fmt)
+    if fmt in TEXT_FORMATS:
+        writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(
+            header="true",
+            quoteAll="true",
+            nullValue=CSV_NULL,
+            ignoreLeadingWhiteSpace="false",
+            ignoreTrailingWhiteSpace="false",
+        )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -97,8 +111,16 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
+    if fmt in TEXT_FORMATS:
+        reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(
+            header="true",
+            multiLine="true",
+            nullValue=CSV_NULL,
+            ignoreLeadingWhiteSpace="false",
+            ignoreTrailingWhiteSpace="false",
+        )
     return reader.load(path)
 
 

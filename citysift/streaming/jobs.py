@@ -42,12 +42,23 @@ def _locations(spark: SparkSession, name: str, checkpoint: str | None, output: s
     return checkpoint or f"{base}/checkpoint", output or f"{base}/output"
 
 
+def _drain(batch: DataFrame) -> None:
+    """Runs a replayed batch to completion without writing it anywhere.
+
+    A stateful batch commits its state-store updates only when every
+    partition is processed, so a replay whose output is already published is
+    still executed, into Spark's no-op sink.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def _snapshot_writer(output: str):
     """foreachBatch function publishing each batch's result as snapshot ``batch_id``, once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if any(v == batch_id for v, _ in complete_versions(spark, output)):
+            _drain(batch)
             return
         publish_version(batch, output, batch_id)
 
@@ -151,6 +162,7 @@ def _upsert_writer(output: str):
         spark = batch.sparkSession
         versions = complete_versions(spark, output)
         if any(v == batch_id for v, _ in versions):
+            _drain(batch)
             return
         delta = dedup_max(batch.filter((F.col("n_tokens") >= 7) & F.col("population").isNotNull()), DEDUP_KEYS, "population", floor=0)
         earlier = [(v, p) for v, p in versions if v < batch_id]
