@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citysift.operators.aggregates import last_per_key
 from citysift.operators.sizing import broadcast_if_bounded
+from citysift.session import checkpoint_root
 
 JOIN_KEYS = ("country_key", "region")
 
@@ -62,6 +63,10 @@ def join_asof_prior(cities: DataFrame, regions: DataFrame) -> DataFrame:
        of that country;
     4. the key table is joined back to the city rows.
 
+    Only the city lines are large; they are read once for their distinct keys
+    and once for the final join, which broadcasts the key table when its
+    counted size allows.
+
     Returns city records with ``region_name`` (null when no key is below).
     """
     def ordered(df: DataFrame) -> DataFrame:
@@ -74,9 +79,16 @@ def join_asof_prior(cities: DataFrame, regions: DataFrame) -> DataFrame:
         ordered(cities.select(*JOIN_KEYS).distinct())
         .select("country_key", "region", "k1", F.lit(0).alias("tag"), F.lit(None).cast("string").alias("region_name"))
     )
-    keys = city_keys.unionByName(lookup)
     within = Window.partitionBy("k1").orderBy("region", "tag").rowsBetween(Window.unboundedPreceding, -1)
-    keys = keys.withColumn("prev_name", F.last("region_name", ignorenulls=True).over(within))
+    checkpoint_root(cities.sparkSession)
+    # The key table (one row per distinct key) feeds two branches below;
+    # checkpointing it computes it once and keeps the city lines from being
+    # scanned for each branch.
+    keys = (
+        city_keys.unionByName(lookup)
+        .withColumn("prev_name", F.last("region_name", ignorenulls=True).over(within))
+        .checkpoint(eager=True)
+    )
     # Last lookup name of each country, then the name carried in from all earlier countries.
     per_country = keys.groupBy("k1").agg(
         F.max_by("region_name", F.when(F.col("tag") == 1, F.col("region"))).alias("last_name")
