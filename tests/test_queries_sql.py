@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from citysift.plans import cities, files, histograms, incremental, points, ranking, regions, summaries
+from citysift.plans import audits, cities, files, histograms, incremental, points, ranking, regions, summaries
 from citysift.streaming import jobs as streams
 from tests.conftest import duck_rows, normalise
 
@@ -58,6 +58,9 @@ CASES = [
     (streams.stream_city_profile_counters, cities.CITY_POPULATION_PROFILE_SQL),
     (streams.stream_cities_with_region, regions.CITIES_WITH_REGION_SQL),
     (streams.stream_estimate_pi, points.ESTIMATE_PI_FROM_POINTS_SQL),
+    (audits.delivery_lag_report, audits.DELIVERY_LAG_REPORT_SQL),
+    (audits.redelivery_corrections, audits.REDELIVERY_CORRECTIONS_SQL),
+    (audits.region_name_changes, audits.REGION_NAME_CHANGES_SQL),
 ]
 
 
