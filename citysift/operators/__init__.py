@@ -15,6 +15,7 @@ from citysift.operators.aggregates import (
     sort_bins,
     summary_stats,
 )
+from citysift.operators.filters import names_differ, non_empty, well_formed
 from citysift.operators.deliveries import deliveries, exclude_deliveries, latest_deliveries
 from citysift.operators.joins import (
     join_asof_prior,
@@ -57,6 +58,8 @@ __all__ = [
     "latest_lookup",
     "log_histogram",
     "merge_summaries",
+    "names_differ",
+    "non_empty",
     "profile_counters",
     "rank_within_groups",
     "sort_bins",
@@ -65,4 +68,5 @@ __all__ = [
     "top_k",
     "top_k_per_group",
     "union_tagged",
+    "well_formed",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysift.operators.aggregates import last_per_key
+from citysift.operators.filters import non_empty
 from citysift.operators.sizing import broadcast_if_bounded
 from citysift.session import checkpoint_root
 
@@ -44,7 +45,7 @@ def join_one_per_key(cities: DataFrame, regions: DataFrame, keys=JOIN_KEYS) -> D
     city_side = last_per_key(cities, keys, "accent_city", "line_id")
     region_side = latest_lookup(regions, keys)
     joined = city_side.join(broadcast_if_bounded(region_side), list(keys), "inner")
-    return joined.filter((F.col("accent_city") != "") & (F.col("region_name") != ""))
+    return joined.filter(non_empty("accent_city", "region_name"))
 
 
 def join_asof_prior(cities: DataFrame, regions: DataFrame) -> DataFrame:

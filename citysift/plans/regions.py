@@ -19,6 +19,7 @@ from citysift.operators import (
     summary_stats,
     union_tagged,
 )
+from citysift.operators.filters import names_differ
 from citysift.operators.sizing import broadcast_if_bounded
 from citysift.plans.sql_common import CITY_RECORDS_CTE, REGION_RECORDS_CTE
 from citysift.sinks import refuse_existing, write_keyed_text, write_lines, write_table
@@ -167,9 +168,7 @@ def cities_with_prior_region(spark: SparkSession, tables: str) -> DataFrame:
     """
     cities = _complete_cities(spark, tables)
     labelled = join_asof_prior(cities, usable_regions(region_lines(spark, tables)))
-    kept = labelled.filter(
-        F.col("region_name").isNotNull() & (F.col("region_name") != "") & (F.col("region_name") != F.col("city"))
-    )
+    kept = labelled.filter(names_differ("region_name", "city"))
     return kept.select("line_id", "region_name", "city")
 
 
