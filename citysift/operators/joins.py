@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citysift.operators.aggregates import last_per_key
 from citysift.operators.filters import non_empty
+from citysift.operators.ordering import forward_fill
 from citysift.operators.sizing import broadcast_if_bounded
 from citysift.session import checkpoint_root
 
@@ -80,16 +81,18 @@ def join_asof_prior(cities: DataFrame, regions: DataFrame) -> DataFrame:
         ordered(cities.select(*JOIN_KEYS).distinct())
         .select("country_key", "region", "k1", F.lit(0).alias("tag"), F.lit(None).cast("string").alias("region_name"))
     )
-    within = Window.partitionBy("k1").orderBy("region", "tag").rowsBetween(Window.unboundedPreceding, -1)
     checkpoint_root(cities.sparkSession)
     # The key table (one row per distinct key) feeds two branches below;
     # checkpointing it computes it once and keeps the city lines from being
     # scanned for each branch.
-    keys = (
-        city_keys.unionByName(lookup)
-        .withColumn("prev_name", F.last("region_name", ignorenulls=True).over(within))
-        .checkpoint(eager=True)
-    )
+    keys = forward_fill(
+        city_keys.unionByName(lookup),
+        "region_name",
+        [F.col("region"), F.col("tag")],
+        groups=["k1"],
+        include_current=False,
+        alias="prev_name",
+    ).checkpoint(eager=True)
     # Last lookup name of each country, then the name carried in from all earlier countries.
     per_country = keys.groupBy("k1").agg(
         F.max_by("region_name", F.when(F.col("tag") == 1, F.col("region"))).alias("last_name")
