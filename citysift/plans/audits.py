@@ -44,7 +44,7 @@ WITH d AS (
          TRY_CAST(nullif(regexp_extract(file_name, '{PATH_DATE_PATTERN}', 1), '') AS DATE) AS path_date
   FROM city_file_lines GROUP BY file_name, arrived_at
 )
-SELECT file_name, arrived_at, path_date,
+SELECT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at, path_date,
        CAST(CAST(arrived_at AS DATE) - path_date AS INTEGER) AS lag_days, n_lines
 FROM d
 """
@@ -94,7 +94,7 @@ WITH {CITY_RECORDS_CTE}, per_key AS (
   GROUP BY file_name, arrived_at, city, latitude, longitude
 ), ranked AS (
   SELECT file_name, arrived_at, row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC) AS recency
-  FROM (SELECT DISTINCT file_name, arrived_at FROM city_file_lines)
+  FROM (SELECT DISTINCT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at FROM city_file_lines)
 ), tagged AS (
   SELECT p.*, r.recency FROM per_key p JOIN ranked r USING (file_name, arrived_at) WHERE r.recency <= 2
 )

@@ -105,7 +105,9 @@ def write_words(words: DataFrame, target: str) -> None:
     words.select("word").write.mode("errorifexists").text(target)
 
 
-COPIED_CITY_LINES_SQL = "SELECT line_id, file_name, byte_offset, value, arrived_at FROM city_file_lines"
+COPIED_CITY_LINES_SQL = (
+    "SELECT line_id, file_name, byte_offset, value, CAST(arrived_at AS TIMESTAMP) AS arrived_at FROM city_file_lines"
+)
 
 MERGE_TEXT_FILES_SQL = """
 WITH f AS (

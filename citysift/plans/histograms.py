@@ -135,7 +135,7 @@ def latest_file_deliveries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LATEST_FILE_DELIVERIES_SQL = """
-SELECT l.line_id, l.file_name, l.byte_offset, l.value, l.arrived_at
+SELECT l.line_id, l.file_name, l.byte_offset, l.value, CAST(l.arrived_at AS TIMESTAMP) AS arrived_at
 FROM city_file_lines l
 JOIN (SELECT file_name, max(arrived_at) AS arrived_at FROM city_file_lines GROUP BY file_name) m
   ON l.file_name = m.file_name AND l.arrived_at = m.arrived_at

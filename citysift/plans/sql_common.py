@@ -9,7 +9,7 @@ by position, and the strict 32-bit population parse.
 # Parsed city lines, header lines included (filter byte_offset <> 0 to drop them).
 CITY_RECORDS_CTE = """
 city_tokens AS (
-  SELECT line_id, file_name, byte_offset, arrived_at, value,
+  SELECT line_id, file_name, byte_offset, CAST(arrived_at AS TIMESTAMP) AS arrived_at, value,
          string_split(rtrim(value, ','), ',') AS t
   FROM city_file_lines
 ), city_records AS (
