@@ -148,3 +148,21 @@ def test_summary_stats_global_and_grouped(spark):
     assert summary_stats(df, [], "v").first().asDict() == {"count": 3, "min": -2, "max": 3, "sum": 2, "mean": 2 / 3}
     got = {r["k"]: (r["count"], r["sum"]) for r in summary_stats(df, ["k"], "v").collect()}
     assert got == {"a": (2, 4), "b": (1, -2)}
+
+
+def test_point_groups_match_brute_force(spark, data_root):
+    import os
+
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        stored = spark.read.parquet(f"{tables}/point_samples.parquet").collect()
+        expected: dict[int, list] = {}
+        for r in sorted(stored, key=lambda r: (r["point_id"], r["split_id"])):
+            if r["x"] is not None and r["y"] is not None:
+                expected.setdefault(r["point_id"], []).append((r["x"], r["y"]))
+        got = {}
+        for r in points.group_points_by_index(spark, tables).collect():
+            pairs = [tuple(float(v) for v in p.strip("()").split(",")) for p in r["text"].split("\n")]
+            assert r["n_points"] == len(pairs)
+            got[r["point_id"]] = pairs
+        assert got == expected
