@@ -14,7 +14,7 @@ from citysift.functions import bin_lower_bound, check_steps, log_bin
 from citysift.operators import latest_deliveries, log_histogram, sort_bins, summary_stats
 from citysift.plans.cities import clean_population_of
 from citysift.plans.sql_common import CITY_RECORDS_CTE, bin_sql, lower_bound_sql
-from citysift.sinks import refuse_existing, write_single_text_file
+from citysift.sinks import publish_next_version, refuse_existing, write_single_text_file
 from citysift.sources import city_lines, valid_cities
 
 
@@ -147,6 +147,15 @@ def clean_city_population_latest(spark: SparkSession, tables: str) -> DataFrame:
     return clean_population_of(latest_deliveries(city_lines(spark, tables)))
 
 
+def publish_clean_city_population_latest(spark: SparkSession, tables: str, root: str) -> str:
+    """Replaces the clean table at ``root`` with a new complete version built from the latest deliveries.
+
+    Readers (:func:`citysift.sinks.read_current`) keep seeing the previous
+    version until the new one is completely written.
+    """
+    return publish_next_version(clean_city_population_latest(spark, tables), root)
+
+
 CLEAN_CITY_POPULATION_LATEST_SQL = f"""
 WITH latest AS (
   SELECT l.* FROM city_file_lines l

@@ -204,8 +204,14 @@ def tagged_city_region_union(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_tagged_union(union: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Writes the union sorted by key, each output file holding a contiguous run of keys."""
-    write_table(union, target, fmt)
+    """Writes the union partitioned by (country, region), one folder per key.
+
+    Rows reach the writer range-partitioned and sorted by country, region,
+    cities first, so every output file holds its key's cities before its
+    regions; a key with many rows is written by several tasks, as several
+    sorted files in its folder, rather than by one.
+    """
+    write_table(union, target, fmt, partition_by=["country", "region"])
 
 
 TAGGED_CITY_REGION_UNION_SQL = f"""

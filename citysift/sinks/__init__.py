@@ -6,6 +6,7 @@ from citysift.sinks.files import (
     current_version,
     list_names,
     path_exists,
+    publish_next_version,
     publish_tables,
     publish_version,
     read_current,
@@ -24,6 +25,7 @@ __all__ = [
     "current_version",
     "list_names",
     "path_exists",
+    "publish_next_version",
     "publish_tables",
     "publish_version",
     "read_current",

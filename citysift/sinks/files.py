@@ -199,6 +199,12 @@ def publish_tables(spark: SparkSession, root: str, version: int, tables: dict[st
     return folder
 
 
+def publish_next_version(df: DataFrame, root: str) -> str:
+    """Writes ``df`` as the version after the current one; readers switch only once it is complete."""
+    current = current_version(df.sparkSession, root)
+    return publish_version(df, root, (current[0] if current else 0) + 1)
+
+
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The latest complete snapshot, or None when there is none."""
     cur = current_version(spark, root)

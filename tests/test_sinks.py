@@ -145,15 +145,33 @@ def test_words_and_ranked_names_writers(spark, sf0001, tmp_path):
     assert all(", " in line for line in _text_lines(str(tmp_path / "pairs")))
 
 
-def test_tagged_union_layout(spark, sf0001, tmp_path):
-    union = regions.tagged_city_region_union(spark, sf0001)
-    target = str(tmp_path / "union")
-    regions.write_tagged_union(union, target)
-    for path in glob.glob(f"{target}/part-*.parquet"):
-        rows = [tuple(r) for r in spark.read.parquet(path).collect()]
-        keys = [(c, r, not is_city) for c, r, is_city, _, _ in rows]
-        assert keys == sorted(keys)
-
-
 def test_line_schema_is_explicit(spark, sf0001):
     assert city_lines(spark, sf0001).schema == LINE_SCHEMA
+
+
+def test_tagged_union_partitioned_by_key(spark, sf0001, tmp_path):
+    union = regions.tagged_city_region_union(spark, sf0001)
+    target = str(tmp_path / "union-by-key")
+    regions.write_tagged_union(union, target)
+    folders = glob.glob(f"{target}/country=*/region=*")
+    assert folders
+    for folder in folders[:50]:
+        for path in glob.glob(f"{folder}/part-*.parquet"):
+            flags = [r["is_city"] for r in spark.read.parquet(path).collect()]
+            assert flags == sorted(flags, reverse=True)
+    back = spark.read.parquet(target)
+    assert back.count() == union.count()
+
+
+def test_latest_clean_table_replaced_atomically(spark, sf0001, tmp_path):
+    from citysift.sinks import read_current
+
+    root = str(tmp_path / "clean-latest")
+    assert read_current(spark, root) is None
+    histograms.publish_clean_city_population_latest(spark, sf0001, root)
+    first = normalise(read_current(spark, root).collect())
+    os.makedirs(f"{root}/v=000000000002-unfinished")
+    assert normalise(read_current(spark, root).collect()) == first
+    histograms.publish_clean_city_population_latest(spark, sf0001, root)
+    assert normalise(read_current(spark, root).collect()) == first
+    assert first == normalise(histograms.clean_city_population_latest(spark, sf0001).collect())
