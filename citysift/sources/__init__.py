@@ -17,6 +17,7 @@ from citysift.sources.landed import (
     table_path,
     word_lines,
 )
+from citysift.sources.text import read_landed_text, read_text_lines
 from citysift.sources.lines import (
     city_records,
     is_complete,
@@ -44,7 +45,9 @@ __all__ = [
     "is_valid_city",
     "point_samples",
     "population_summaries",
+    "read_landed_text",
     "read_table",
+    "read_text_lines",
     "region_lines",
     "region_records",
     "scan_text_files",
