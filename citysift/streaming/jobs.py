@@ -9,8 +9,9 @@ from the checkpoint, so no row is lost or counted twice:
 * aggregates (histogram, counters, pi) keep their state in Spark's state
   store and publish the full, small result of each micro-batch as a snapshot
   named by the batch id; a replayed batch finds its snapshot and skips it;
-* the clean table merges each batch's per-key maxima into the previous
-  snapshot (maxima make replays harmless);
+* the clean table keeps each key's running maximum in the state store and
+  writes only the keys a micro-batch changed; reads take the per-key maximum
+  over a compacted base and the later change sets;
 * the region labelling appends through Spark's file sink, whose commit log
   makes each batch's files visible exactly once.
 """
@@ -33,7 +34,7 @@ from citysift.operators import (
 )
 from citysift.plans.cities import DEDUP_KEYS
 from citysift.session import fresh_work_dir
-from citysift.sinks import complete_versions, publish_version, read_current, read_table
+from citysift.sinks import complete_versions, current_version, publish_version, read_current, read_table
 from citysift.sources import CITY_LINES, POINT_SAMPLES, city_records, region_lines, stream_table, usable_regions
 
 
@@ -155,25 +156,24 @@ def stream_estimate_pi(
 
 
 # clean table upserts ---------------------------------------------------------------
+#
+# Layout of the clean table kept by the stream at ``output``:
+#   changes/v=<batch>-<attempt>/   keys whose running maximum changed in that micro-batch
+#   base/v=<batch>-<attempt>/      optional compacted table covering every batch up to <batch>
+# The running maximum of each key lives in Spark's state store, so a micro-batch
+# writes only the keys it changed, never the whole table.  Maxima only grow,
+# so the table is the per-key maximum over the base and the later change sets.
 
 
-def _upsert_writer(output: str):
+def _change_writer(output: str):
+    changes = f"{output}/changes"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = complete_versions(spark, output)
-        if any(v == batch_id for v, _ in versions):
+        if any(v == batch_id for v, _ in complete_versions(spark, changes)):
             _drain(batch)
             return
-        delta = dedup_max(batch.filter((F.col("n_tokens") >= 7) & F.col("population").isNotNull()), DEDUP_KEYS, "population", floor=0)
-        earlier = [(v, p) for v, p in versions if v < batch_id]
-        if earlier:
-            stored = read_table(spark, earlier[-1][1])
-            delta = (
-                stored.unionByName(delta)
-                .groupBy(*DEDUP_KEYS)
-                .agg(F.max("population").cast("int").alias("population"))
-            )
-        publish_version(delta, output, batch_id)
+        publish_version(batch, changes, batch_id)
 
     return write
 
@@ -181,10 +181,35 @@ def _upsert_writer(output: str):
 def run_clean_population_stream(
     spark: SparkSession, tables: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Upserts each micro-batch's per-key maxima into the clean table snapshots."""
+    """Keeps each key's largest population in the state store and writes the changed keys per batch."""
     lines = stream_table(spark, tables, CITY_LINES, max_files_per_trigger)
-    records = city_records(lines).select(*DEDUP_KEYS, "n_tokens", "population")
-    _run(records.writeStream.outputMode("append").foreachBatch(_upsert_writer(output)), checkpoint)
+    valid = city_records(lines).filter((F.col("n_tokens") >= 7) & F.col("population").isNotNull())
+    maxima = dedup_max(valid, DEDUP_KEYS, "population", floor=None)
+    _run(maxima.writeStream.outputMode("update").foreachBatch(_change_writer(output)), checkpoint)
+
+
+def read_clean_population_stream(spark: SparkSession, output: str) -> DataFrame:
+    """The clean table kept by the stream: per key the largest population, floored at 0."""
+    base = current_version(spark, f"{output}/base")
+    covered = base[0] if base else -1
+    paths = [p for v, p in complete_versions(spark, f"{output}/changes") if v > covered]
+    parts = [read_table(spark, base[1])] if base else []
+    if paths:
+        parts.append(spark.read.parquet(*paths))
+    if not parts:
+        raise RuntimeError(f"the stream produced no result in {output}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return dedup_max(rows, DEDUP_KEYS, "population", floor=0)
+
+
+def compact_clean_population_stream(spark: SparkSession, output: str) -> str | None:
+    """Folds all change sets into a new base, so later reads scan one table plus fewer changes."""
+    versions = complete_versions(spark, f"{output}/changes")
+    base = current_version(spark, f"{output}/base")
+    if not versions or (base and base[0] >= versions[-1][0]):
+        return None
+    table = read_clean_population_stream(spark, output)
+    return publish_version(table, f"{output}/base", versions[-1][0])
 
 
 def stream_clean_population(
@@ -193,11 +218,20 @@ def stream_clean_population(
     checkpoint: str | None = None,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_after: int = 50,
 ) -> DataFrame:
-    """The clean city table kept current over streamed city lines."""
+    """The clean city table kept current over streamed city lines.
+
+    After the run, the change sets are folded into a new base once more than
+    ``compact_after`` of them have accumulated since the last one.
+    """
     checkpoint, output = _locations(spark, "clean-population-stream", checkpoint, output)
     run_clean_population_stream(spark, tables, checkpoint, output, max_files_per_trigger)
-    return _latest(spark, output).select(*DEDUP_KEYS, "population")
+    base = current_version(spark, f"{output}/base")
+    pending = [v for v, _ in complete_versions(spark, f"{output}/changes") if not base or v > base[0]]
+    if len(pending) > compact_after:
+        compact_clean_population_stream(spark, output)
+    return read_clean_population_stream(spark, output)
 
 
 # region labelling ------------------------------------------------------------------

@@ -83,3 +83,19 @@ def test_stream_restarts_without_loss_or_recount(spark, landing, tmp_path, name,
     assert first != normalise(expected.collect())
     again = stream_job(spark, folder, checkpoint=checkpoint, output=output)
     assert normalise(again.collect()) == normalise(expected.collect())
+
+
+def test_clean_stream_compaction_keeps_the_table(spark, landing, tmp_path):
+    folder, land = landing
+    checkpoint, output = str(tmp_path / "checkpoint"), str(tmp_path / "output")
+    land(0)
+    land(1)
+    land(2)
+    got = streams.stream_clean_population(
+        spark, folder, checkpoint=checkpoint, output=output, max_files_per_trigger=1, compact_after=0
+    )
+    expected = normalise(cities.clean_city_population(spark, folder).collect())
+    assert normalise(got.collect()) == expected
+    assert glob.glob(f"{output}/base/v=*")
+    assert streams.compact_clean_population_stream(spark, output) is None
+    assert normalise(streams.read_clean_population_stream(spark, output).collect()) == expected
