@@ -4,6 +4,10 @@ A lookup side is broadcast only after counting it against a row bound; beyond
 the bound the join stays a shuffle join, which adaptive execution can still
 re-plan or split when a key is skewed.  The count stops early once the bound
 is passed, so checking a large side costs no more than reading it once.
+
+The checked side is computed again for the join rather than cached: Spark's
+cache matches plans by table path, so a cached lookup could be reused after
+new files land in the same folder.
 """
 
 from __future__ import annotations
