@@ -18,7 +18,8 @@ from citysift.operators import bin_summaries, deliveries, exclude_deliveries, fi
 from citysift.plans.cities import DEDUP_KEYS, clean_population_of
 from citysift.plans.sql_common import CITY_RECORDS_CTE
 from citysift.session import fresh_work_dir
-from citysift.sinks import current_version, list_names, publish_tables, publish_version, read_table, touch, write_table
+from citysift.sinks import current_version, list_names, publish_tables, read_table, touch, write_table
+from citysift.sinks.max_table import compact_max_table, has_change_set, read_max_table, write_change_set
 from citysift.sources import city_lines, city_records, valid_cities
 from citysift.functions import check_steps
 
@@ -43,40 +44,51 @@ def _after(cutoff) -> F.Column:
 
 
 # clean table ----------------------------------------------------------------
+#
+# The clean table is a table of per-key maxima (see citysift.sinks.max_table):
+# run one stores the clean rows of the first period as change set 0; run two
+# stores the per-key maxima of the later rows as a change set named by its
+# cutoff.  Neither run rewrites what is stored, a repeated run two finds its
+# change set complete and writes nothing, and readers take the per-key
+# maximum.
+
+
+def _cutoff_version(cutoff) -> int:
+    moment = cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(str(cutoff))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return int(moment.timestamp() * 1_000_000) + 1
 
 
-def build_clean_table(lines: DataFrame, store: str, cutoff) -> str:
-    """Run one: the clean table of rows arrived by ``cutoff``, stored as version 1."""
-    return publish_version(clean_population_of(lines.filter(_until(cutoff))), store, 1)
+def build_clean_table(lines: DataFrame, store: str, cutoff) -> str | None:
+    """Run one: the clean table of rows arrived by ``cutoff``."""
+    return write_change_set(clean_population_of(lines.filter(_until(cutoff))), store, 0)
 
 
-def upsert_clean_table(lines: DataFrame, store: str, cutoff) -> str:
+def upsert_clean_table(lines: DataFrame, store: str, cutoff) -> str | None:
     """Run two: merges rows arrived after ``cutoff`` into the stored clean table.
 
-    Only rows after the cutoff are read (the filter reaches the Parquet scan).
-    A key already stored keeps the larger population and a new key is added;
-    since the merge keeps maxima, repeating the run changes nothing.
+    Only rows after the cutoff are read (the filter reaches the Parquet scan)
+    and only their per-key maxima are written: a stored key keeps the larger
+    population and a new key is added when the table is read.
     """
     spark = lines.sparkSession
-    current = current_version(spark, store)
-    if current is None:
+    if not has_change_set(spark, store, 0):
         raise RuntimeError(f"no stored clean table in {store}; run build_clean_table first")
-    version, folder = current
-    stored = read_table(spark, folder)
     delta = clean_population_of(lines.filter(_after(cutoff)))
-    merged = (
-        stored.unionByName(delta)
-        .groupBy(*DEDUP_KEYS)
-        .agg(F.max("population").cast("int").alias("population"))
-    )
-    return publish_version(merged, store, version + 1)
+    return write_change_set(delta, store, _cutoff_version(cutoff))
 
 
 def read_clean_table(spark: SparkSession, store: str) -> DataFrame:
-    current = current_version(spark, store)
-    if current is None:
+    table = read_max_table(spark, store, DEDUP_KEYS, "population", floor=0)
+    if table is None:
         raise RuntimeError(f"no stored clean table in {store}")
-    return read_table(spark, current[1]).select(*DEDUP_KEYS, "population")
+    return table
+
+
+def compact_clean_table(spark: SparkSession, store: str) -> str | None:
+    """Folds the stored change sets into one base table."""
+    return compact_max_table(spark, store, DEDUP_KEYS, "population")
 
 
 def incremental_clean_population_merge(

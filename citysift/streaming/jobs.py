@@ -34,7 +34,14 @@ from citysift.operators import (
 )
 from citysift.plans.cities import DEDUP_KEYS
 from citysift.session import fresh_work_dir
-from citysift.sinks import complete_versions, current_version, publish_version, read_current, read_table
+from citysift.sinks import complete_versions, publish_version, read_current
+from citysift.sinks.max_table import (
+    compact_max_table,
+    has_change_set,
+    pending_change_sets,
+    read_max_table,
+    write_change_set,
+)
 from citysift.sources import CITY_LINES, POINT_SAMPLES, city_records, region_lines, stream_table, usable_regions
 
 
@@ -157,23 +164,18 @@ def stream_estimate_pi(
 
 # clean table upserts ---------------------------------------------------------------
 #
-# Layout of the clean table kept by the stream at ``output``:
-#   changes/v=<batch>-<attempt>/   keys whose running maximum changed in that micro-batch
-#   base/v=<batch>-<attempt>/      optional compacted table covering every batch up to <batch>
-# The running maximum of each key lives in Spark's state store, so a micro-batch
-# writes only the keys it changed, never the whole table.  Maxima only grow,
-# so the table is the per-key maximum over the base and the later change sets.
+# The clean table kept by the stream is a table of per-key maxima (see
+# citysift.sinks.max_table).  The running maximum of each key lives in Spark's
+# state store, so a micro-batch writes only the keys it changed, as the change
+# set named by its batch id, never the whole table.
 
 
 def _change_writer(output: str):
-    changes = f"{output}/changes"
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if any(v == batch_id for v, _ in complete_versions(spark, changes)):
+        if has_change_set(batch.sparkSession, output, batch_id):
             _drain(batch)
             return
-        publish_version(batch, changes, batch_id)
+        write_change_set(batch, output, batch_id)
 
     return write
 
@@ -190,26 +192,15 @@ def run_clean_population_stream(
 
 def read_clean_population_stream(spark: SparkSession, output: str) -> DataFrame:
     """The clean table kept by the stream: per key the largest population, floored at 0."""
-    base = current_version(spark, f"{output}/base")
-    covered = base[0] if base else -1
-    paths = [p for v, p in complete_versions(spark, f"{output}/changes") if v > covered]
-    parts = [read_table(spark, base[1])] if base else []
-    if paths:
-        parts.append(spark.read.parquet(*paths))
-    if not parts:
+    table = read_max_table(spark, output, DEDUP_KEYS, "population", floor=0)
+    if table is None:
         raise RuntimeError(f"the stream produced no result in {output}")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return dedup_max(rows, DEDUP_KEYS, "population", floor=0)
+    return table
 
 
 def compact_clean_population_stream(spark: SparkSession, output: str) -> str | None:
     """Folds all change sets into a new base, so later reads scan one table plus fewer changes."""
-    versions = complete_versions(spark, f"{output}/changes")
-    base = current_version(spark, f"{output}/base")
-    if not versions or (base and base[0] >= versions[-1][0]):
-        return None
-    table = read_clean_population_stream(spark, output)
-    return publish_version(table, f"{output}/base", versions[-1][0])
+    return compact_max_table(spark, output, DEDUP_KEYS, "population")
 
 
 def stream_clean_population(
@@ -227,9 +218,7 @@ def stream_clean_population(
     """
     checkpoint, output = _locations(spark, "clean-population-stream", checkpoint, output)
     run_clean_population_stream(spark, tables, checkpoint, output, max_files_per_trigger)
-    base = current_version(spark, f"{output}/base")
-    pending = [v for v, _ in complete_versions(spark, f"{output}/changes") if not base or v > base[0]]
-    if len(pending) > compact_after:
+    if pending_change_sets(spark, output) > compact_after:
         compact_clean_population_stream(spark, output)
     return read_clean_population_stream(spark, output)
 

@@ -28,14 +28,18 @@ def test_clean_upsert_repeated_and_restarted(spark, sf001, tmp_path):
     cutoff = incremental.default_cutoff(lines)
     incremental.build_clean_table(lines, store, cutoff)
     first = normalise(incremental.read_clean_table(spark, store).collect())
-    # An interrupted run two leaves an incomplete snapshot, which readers skip.
-    os.makedirs(f"{store}/v=000000000002-deadbeef")
+    # An interrupted run two leaves an incomplete change set, which readers skip.
+    version = incremental._cutoff_version(cutoff)
+    os.makedirs(f"{store}/changes/v={version:012d}-deadbeef")
     assert normalise(incremental.read_clean_table(spark, store).collect()) == first
-    incremental.upsert_clean_table(lines, store, cutoff)
+    assert incremental.upsert_clean_table(lines, store, cutoff) is not None
     once = normalise(incremental.read_clean_table(spark, store).collect())
-    incremental.upsert_clean_table(lines, store, cutoff)
+    assert incremental.upsert_clean_table(lines, store, cutoff) is None
     assert normalise(incremental.read_clean_table(spark, store).collect()) == once
     assert once == normalise(cities.clean_city_population(spark, sf001).collect())
+    assert incremental.compact_clean_table(spark, store) is not None
+    assert incremental.compact_clean_table(spark, store) is None
+    assert normalise(incremental.read_clean_table(spark, store).collect()) == once
 
 
 def test_clean_upsert_reads_only_later_rows(spark, sf001):
