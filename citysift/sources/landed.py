@@ -96,14 +96,27 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Oldest modification time, relative to the newest file seen, of a file the
+# stream still picks up.  Spark's default (7 days) would silently skip a late
+# delivery copied with its original timestamp.
+DEFAULT_MAX_FILE_AGE = "3650d"
+
+
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
+) -> DataFrame:
     """Reads a landed table as a stream of its files, in the order they appear.
 
     A table stored as a single Parquet file is streamed through a file-name
-    filter on its folder, since a stream source watches folders.
+    filter on its folder, since a stream source watches folders.  Late files
+    are picked up whatever their modification time, within ``max_file_age``.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_file(spark, path):

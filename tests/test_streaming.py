@@ -99,3 +99,17 @@ def test_clean_stream_compaction_keeps_the_table(spark, landing, tmp_path):
     assert glob.glob(f"{output}/base/v=*")
     assert streams.compact_clean_population_stream(spark, output) is None
     assert normalise(streams.read_clean_population_stream(spark, output).collect()) == expected
+
+
+def test_late_file_with_old_timestamp_is_consumed(spark, landing, tmp_path):
+    folder, land = landing
+    checkpoint, output = str(tmp_path / "checkpoint"), str(tmp_path / "output")
+    land(1)
+    streams.stream_city_profile_counters(spark, folder, checkpoint=checkpoint, output=output)
+    land(0)
+    # The late file keeps a modification time a month older than the files already seen.
+    for path in glob.glob(f"{folder}/city_file_lines.parquet/part0-*.parquet"):
+        newest = max(os.path.getmtime(p) for p in glob.glob(f"{folder}/city_file_lines.parquet/part1-*.parquet"))
+        os.utime(path, (newest - 30 * 86400, newest - 30 * 86400))
+    got = streams.stream_city_profile_counters(spark, folder, checkpoint=checkpoint, output=output)
+    assert normalise(got.collect()) == normalise(cities.city_population_profile(spark, folder).collect())
