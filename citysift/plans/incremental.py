@@ -14,11 +14,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysift.operators import bin_summaries, deliveries, exclude_deliveries, finish_histogram, sort_bins
+from citysift.operators import (
+    bin_summaries,
+    broadcast_if_bounded,
+    deliveries,
+    exclude_deliveries,
+    finish_histogram,
+    sort_bins,
+)
 from citysift.plans.cities import DEDUP_KEYS, clean_population_of
 from citysift.plans.sql_common import CITY_RECORDS_CTE
 from citysift.session import fresh_work_dir
-from citysift.sinks import current_version, list_names, publish_tables, read_table, touch, write_table
+from citysift.sinks import current_version, delete_made_path, list_names, publish_tables, read_table, touch, write_table
 from citysift.sinks.max_table import compact_max_table, has_change_set, read_max_table, write_change_set
 from citysift.sources import city_lines, city_records, valid_cities
 from citysift.functions import check_steps
@@ -231,23 +238,36 @@ def loaded_deliveries(spark: SparkSession, root: str) -> DataFrame | None:
 def ingest_deliveries(lines: DataFrame, root: str) -> str | None:
     """Loads every delivery of ``lines`` not yet committed to the table at ``root``.
 
-    Rows are typed (header dropped, positional fields, strict population)
-    and written partitioned by arrival date under a new load id, together with
-    the list of deliveries taken; the load becomes part of the table only when
-    its commit marker is created after both writes.  A run that stops before
-    that leaves nothing visible, and the next run loads those deliveries
-    again under a new id.  Returns the load id, or None when nothing was new.
+    Steps, under a new load id:
+
+    1. the deliveries not yet committed are written as the load's delivery
+       list;
+    2. that small list is read back; when it is empty, the folder this run
+       just made is removed and nothing else happens;
+    3. exactly the rows of the listed deliveries are typed (header dropped,
+       positional fields, strict population) and written partitioned by
+       arrival date;
+    4. the commit marker is created; only then is the load part of the table.
+
+    Rows are chosen by the written list, so a delivery that lands while the
+    run is going is either fully in this load or left for the next one.  A
+    run that stops before its commit leaves nothing visible, and the next run
+    loads those deliveries again under a new id.  Returns the load id, or
+    None when nothing was new.
     """
     spark = lines.sparkSession
     done = loaded_deliveries(spark, root)
     fresh = lines if done is None else exclude_deliveries(lines, done)
-    new_deliveries = deliveries(fresh)
-    if new_deliveries.limit(1).count() == 0:
-        return None
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    typed = city_records(fresh).select(*INGESTED_COLUMNS).withColumn("arrival_date", F.to_date("arrived_at"))
+    listed = f"{root}/deliveries/load={load_id}"
+    write_table(deliveries(fresh), listed)
+    taken = read_table(spark, listed)
+    if taken.limit(1).count() == 0:
+        delete_made_path(spark, listed)
+        return None
+    chosen = fresh.join(broadcast_if_bounded(taken), ["file_name", "arrived_at"], "left_semi")
+    typed = city_records(chosen).select(*INGESTED_COLUMNS).withColumn("arrival_date", F.to_date("arrived_at"))
     write_table(typed, f"{root}/rows/load={load_id}", partition_by=["arrival_date"])
-    write_table(new_deliveries, f"{root}/deliveries/load={load_id}")
     touch(spark, f"{root}/_commits/{load_id}")
     return load_id
 

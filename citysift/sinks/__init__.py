@@ -4,6 +4,7 @@ from citysift.sinks.files import (
     compact,
     complete_versions,
     current_version,
+    delete_made_path,
     list_names,
     path_exists,
     publish_next_version,
@@ -23,6 +24,7 @@ __all__ = [
     "compact",
     "complete_versions",
     "current_version",
+    "delete_made_path",
     "list_names",
     "path_exists",
     "publish_next_version",

@@ -169,6 +169,12 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return versions[-1] if versions else None
 
 
+def delete_made_path(spark: SparkSession, path: str) -> None:
+    """Removes a file or folder that the calling job created itself in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Creates an empty file (fails if it exists)."""
     fs, jpath = _fs(spark, path)
