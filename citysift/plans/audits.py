@@ -4,8 +4,8 @@
 * re-delivery corrections: populations a later delivery of a file changed;
 * region name changes: lookup keys given more than one name over time.
 
-All three reduce the lines with partial aggregates first and only then join
-or window the much smaller per-delivery or per-key tables.
+All three reduce the lines with partial aggregates and only window or join
+the much smaller per-delivery or per-key tables.
 """
 
 from __future__ import annotations
@@ -53,37 +53,39 @@ FROM d
 def redelivery_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Keys whose largest valid population changed between a file's previous and latest delivery.
 
-    Per (file, delivery, city, latitude, longitude) the true largest valid
-    population is computed by a partial aggregate; deliveries are numbered
-    per file on the small per-delivery table; the latest and previous
-    deliveries are then joined on the key.  A key missing from one of them,
-    or without a valid population there, is not a correction.
+    Deliveries are numbered per file on the small per-delivery table (newest
+    first) and the two newest of each file are broadcast after a size check.
+    Valid lines of those two deliveries then go through one partial aggregate
+    per (file, city, latitude, longitude) that keeps the largest population
+    of each delivery side by side, so the lines are read once and never
+    joined to themselves.  A key missing from one of the two deliveries, or
+    without a valid population there, is not a correction.
     """
-    records = city_records(city_lines(spark, tables)).filter(
-        (F.col("n_tokens") >= 7) & F.col("population").isNotNull()
-    )
-    keys = ["file_name", "city", "latitude", "longitude"]
-    per_key = records.groupBy("file_name", "arrived_at", "city", "latitude", "longitude").agg(
-        F.max("population").alias("population")
-    )
+    lines = city_lines(spark, tables)
     order = Window.partitionBy("file_name").orderBy(F.col("arrived_at").desc())
     ranked = (
-        city_lines(spark, tables)
-        .select("file_name", "arrived_at")
+        lines.select("file_name", "arrived_at")
         .distinct()
         .withColumn("recency", F.row_number().over(order))
         .filter(F.col("recency") <= 2)
     )
-    tagged = per_key.join(broadcast_if_bounded(ranked), ["file_name", "arrived_at"], "inner")
-    latest = tagged.filter(F.col("recency") == 1).select(
-        *keys, F.col("arrived_at").alias("latest_arrived_at"), F.col("population").alias("latest_population")
-    )
-    previous = tagged.filter(F.col("recency") == 2).select(
-        *keys, F.col("arrived_at").alias("previous_arrived_at"), F.col("population").alias("previous_population")
+    valid = city_records(lines).filter((F.col("n_tokens") >= 7) & F.col("population").isNotNull())
+    tagged = valid.join(broadcast_if_bounded(ranked), ["file_name", "arrived_at"], "inner")
+
+    def side(recency: int, column: str) -> F.Column:
+        return F.max(F.when(F.col("recency") == recency, F.col(column)))
+
+    keys = ["file_name", "city", "latitude", "longitude"]
+    per_key = tagged.groupBy(*keys).agg(
+        side(2, "arrived_at").alias("previous_arrived_at"),
+        side(2, "population").alias("previous_population"),
+        side(1, "arrived_at").alias("latest_arrived_at"),
+        side(1, "population").alias("latest_population"),
     )
-    changed = latest.join(previous, keys, "inner").filter(F.col("latest_population") != F.col("previous_population"))
-    return changed.select(
-        *keys, "previous_arrived_at", "previous_population", "latest_arrived_at", "latest_population"
+    return per_key.filter(
+        F.col("previous_population").isNotNull()
+        & F.col("latest_population").isNotNull()
+        & (F.col("previous_population") != F.col("latest_population"))
     )
 
 
