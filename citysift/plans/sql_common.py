@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference queries used by the tests.
+"""Shared pieces of the DuckDB SQL restatements of the jobs, used by the tests.
 
-The reference queries restate each job in plain SQL over the landed tables,
+The restatements express each job in plain SQL over the landed tables,
 registered as views under their table names.  They share the positional
 parsing below: split on every comma after removing trailing commas, fields
 by position, and the strict 32-bit population parse.

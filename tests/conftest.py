@@ -70,7 +70,7 @@ def write_line_table(spark, folder: str, table: str, rows: list[tuple]) -> None:
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Runs reference SQL in DuckDB over the landed tables of a folder."""
+    """Runs a SQL restatement in DuckDB over the landed tables of a folder."""
     import duckdb
 
     con = duckdb.connect()

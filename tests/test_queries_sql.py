@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same landed tables.
+"""Each job against its SQL restatement, run in DuckDB over the same landed tables.
 
 Runs on the sf0.01 tables and on the small copy with nulls, repeated rows and
 repeated keys.
@@ -66,7 +66,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_its_sql_restatement(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     df = job(spark, tables)
     cols, expected = duck_rows(tables, sql)
