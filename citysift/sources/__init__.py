@@ -17,7 +17,7 @@ from citysift.sources.landed import (
     table_path,
     word_lines,
 )
-from citysift.sources.text import read_landed_text, read_text_lines
+from citysift.sources.text import read_landed_text, read_text_lines, union_text_files
 from citysift.sources.lines import (
     city_records,
     is_complete,
@@ -54,6 +54,7 @@ __all__ = [
     "skip_header",
     "stream_table",
     "table_path",
+    "union_text_files",
     "usable_regions",
     "valid_cities",
     "word_lines",

@@ -59,3 +59,22 @@ def read_landed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "value",
         "arrived_at",
     )
+
+
+def union_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of several text files in list order: source_index, byte_offset, value.
+
+    Every listed file is read, the first included; a file listed twice
+    appears under both positions, and duplicate or empty lines are kept.  A
+    file's last line stays its own row even without a final line break.
+    """
+    if not paths:
+        raise ValueError("paths must list at least one file")
+    parts = [
+        read_landed_text(spark, path).select(F.lit(i).alias("source_index"), "byte_offset", "value")
+        for i, path in enumerate(paths)
+    ]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged

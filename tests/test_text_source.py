@@ -57,3 +57,13 @@ def test_jobs_run_on_landed_text(spark, tmp_path):
     read_landed_text(spark, str(folder)).write.parquet(str(tables / "city_file_lines.parquet"))
     got = [tuple(r) for r in cities.clean_city_population(spark, str(tables)).collect()]
     assert got == [("oak", "1.0", "2.0", 12)]
+
+
+def test_union_of_text_files_keeps_line_boundaries(spark, tmp_path):
+    from citysift.sources import union_text_files
+
+    (tmp_path / "first.txt").write_bytes(b"a\nb")
+    (tmp_path / "second.txt").write_bytes(b"b\nc\n")
+    paths = [str(tmp_path / "first.txt"), str(tmp_path / "second.txt"), str(tmp_path / "first.txt")]
+    rows = sorted(tuple(r) for r in union_text_files(spark, paths).collect())
+    assert rows == [(0, 0, "a"), (0, 2, "b"), (1, 0, "b"), (1, 2, "c"), (2, 0, "a"), (2, 2, "b")]
