@@ -116,6 +116,35 @@ def stream_population_histogram(
     return sort_bins(finish_histogram(_latest(spark, output), steps))
 
 
+def run_histogram_by_country_stream(
+    spark: SparkSession, tables: str, checkpoint: str, output: str, steps: int = 10, max_files_per_trigger: int | None = None
+) -> None:
+    """Consumes newly landed city lines and publishes the updated per-country bin summaries.
+
+    State and snapshots hold one row per (country, bin), bounded by the
+    number of countries times the number of bins, not by the lines.
+    """
+    check_steps(steps)
+    lines = stream_table(spark, tables, CITY_LINES, max_files_per_trigger)
+    valid = city_records(lines).filter((F.col("n_tokens") >= 7) & F.col("population").isNotNull())
+    bins = bin_summaries(valid.select(F.col("country_key").alias("country"), "population"), "population", steps, keys=["country"])
+    _run(bins.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output)), checkpoint)
+
+
+def stream_histogram_by_country(
+    spark: SparkSession,
+    tables: str,
+    steps: int = 10,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The per-country log-scale histogram kept current over streamed city lines (header lines dropped)."""
+    checkpoint, output = _locations(spark, "histogram-by-country-stream", checkpoint, output)
+    run_histogram_by_country_stream(spark, tables, checkpoint, output, steps, max_files_per_trigger)
+    return finish_histogram(_latest(spark, output), steps, keys=["country"], with_sum=True)
+
+
 def run_city_profile_stream(
     spark: SparkSession, tables: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
 ) -> None:

@@ -61,6 +61,7 @@ CASES = [
     (audits.delivery_lag_report, audits.DELIVERY_LAG_REPORT_SQL),
     (audits.redelivery_corrections, audits.REDELIVERY_CORRECTIONS_SQL),
     (audits.region_name_changes, audits.REGION_NAME_CHANGES_SQL),
+    (streams.stream_histogram_by_country, histograms.HISTOGRAM_BY_COUNTRY_SQL),
 ]
 
 

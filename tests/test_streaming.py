@@ -63,6 +63,7 @@ CASES = [
     ("profile", streams.stream_city_profile_counters, cities.city_population_profile),
     ("labels", streams.stream_cities_with_region, regions.cities_with_region),
     ("pi", streams.stream_estimate_pi, points.estimate_pi_from_points),
+    ("country-histogram", streams.stream_histogram_by_country, histograms.histogram_by_country),
 ]
 
 
