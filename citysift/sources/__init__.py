@@ -23,7 +23,6 @@ from citysift.sources.lines import (
     is_complete,
     is_valid_city,
     region_records,
-    scan_text_files,
     skip_header,
     usable_regions,
     valid_cities,
@@ -50,7 +49,6 @@ __all__ = [
     "read_text_lines",
     "region_lines",
     "region_records",
-    "scan_text_files",
     "skip_header",
     "stream_table",
     "table_path",
