@@ -92,9 +92,12 @@ def sort_bins(histogram: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     Bins are bounded (at most 10 x steps + 2 for 32-bit values), so a
     histogram without keys is small by construction; sorting it in one task
-    avoids the sampling job of a global range sort.
+    avoids the sampling job of a global range sort.  The finished rows are
+    moved into that partition by a shuffle of their own, so the final
+    aggregation before it still runs in parallel (a coalesce would pull it
+    into the single task).
     """
-    return histogram.coalesce(1).sortWithinPartitions(*_cols(keys), "bin")
+    return histogram.repartition(1).sortWithinPartitions(*_cols(keys), "bin")
 
 
 def dedup_max(df: DataFrame, keys: Sequence[str], value: str, floor: int | None = 0, count_as: str | None = None) -> DataFrame:
