@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citysift.functions import CITY_HEADER, without_final_cr
 from citysift.operators import dedup_max, last_per_key, profile_counters
 from citysift.plans.sql_common import CITY_RECORDS_CTE
-from citysift.sinks import refuse_existing, write_keyed_text, write_table
+from citysift.sinks import refuse_existing, write_keyed_text, write_split_tables
 from citysift.sources import city_lines, city_records, valid_cities
 
 DEDUP_KEYS = ("city", "latitude", "longitude")
@@ -71,17 +71,16 @@ def quarantine_bad_city_lines(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def write_quarantine(classified: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Writes valid lines to ``clean_path`` and all others, with status, to ``quarantine_path``.
+def write_quarantine(classified: DataFrame, root: str) -> dict[str, str]:
+    """Writes valid lines to the clean table and all others, with status, to the quarantine table.
 
-    Both targets are refused if they exist.  The input is read once per
-    target; together the two tables hold every classified line exactly once.
+    Both tables are written under ``root`` (``table=clean`` and
+    ``table=quarantine``) by one job: the lines are read and parsed once,
+    every line lands in exactly one table, and both appear together when the
+    job commits.  An existing root is refused.
     """
-    spark = classified.sparkSession
-    refuse_existing(spark, clean_path)
-    refuse_existing(spark, quarantine_path)
-    write_table(classified.filter(F.col("status") == "valid").drop("status"), clean_path)
-    write_table(classified.filter(F.col("status") != "valid"), quarantine_path)
+    table = F.when(F.col("status") == "valid", F.lit("clean")).otherwise(F.lit("quarantine"))
+    return write_split_tables(classified, table, root)
 
 
 QUARANTINE_BAD_CITY_LINES_SQL = f"""

@@ -22,7 +22,7 @@ from citysift.operators import (
 from citysift.operators.filters import names_differ
 from citysift.operators.sizing import broadcast_if_bounded
 from citysift.plans.sql_common import CITY_RECORDS_CTE, REGION_RECORDS_CTE
-from citysift.sinks import refuse_existing, write_keyed_text, write_lines, write_table
+from citysift.sinks import write_keyed_text, write_lines, write_split_tables, write_table
 from citysift.sources import city_lines, city_records, region_lines, region_records, usable_regions, valid_cities
 
 
@@ -78,13 +78,13 @@ def quarantine_bad_region_lines(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def write_region_quarantine(checked: DataFrame, lookup_path: str, quarantine_path: str) -> None:
-    """Writes ok lines to the lookup table and short lines to the quarantine table."""
-    spark = checked.sparkSession
-    refuse_existing(spark, lookup_path)
-    refuse_existing(spark, quarantine_path)
-    write_table(checked.filter(F.col("status") == "ok"), lookup_path)
-    write_table(checked.filter(F.col("status") == "short"), quarantine_path)
+def write_region_quarantine(checked: DataFrame, root: str) -> dict[str, str]:
+    """Writes ok lines to the lookup table and short lines to the quarantine table, in one job.
+
+    The tables are ``root/table=lookup`` and ``root/table=quarantine``.
+    """
+    table = F.when(F.col("status") == "ok", F.lit("lookup")).otherwise(F.lit("quarantine"))
+    return write_split_tables(checked, table, root)
 
 
 QUARANTINE_BAD_REGION_LINES_SQL = f"""

@@ -17,6 +17,7 @@ from citysift.sinks.files import (
     write_keyed_text,
     write_lines,
     write_single_text_file,
+    write_split_tables,
     write_table,
 )
 
@@ -37,5 +38,6 @@ __all__ = [
     "write_keyed_text",
     "write_lines",
     "write_single_text_file",
+    "write_split_tables",
     "write_table",
 ]

@@ -124,6 +124,18 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     return reader.load(path)
 
 
+def write_split_tables(df: DataFrame, table: Column, root: str, fmt: str = "parquet") -> dict[str, str]:
+    """Writes rows into sibling tables under ``root`` in one job, one folder per value of ``table``.
+
+    Every row lands in exactly one table, and all tables become visible
+    together when the job commits.  Returns the path of each table written.
+    """
+    refuse_existing(df.sparkSession, root)
+    write_table(df.withColumn("table", table), root, fmt, partition_by=["table"])
+    names = [n.split("=", 1)[1] for n in list_names(df.sparkSession, root) if n.startswith("table=")]
+    return {name: f"{root}/table={name}" for name in names}
+
+
 def compact(df: DataFrame, n: int, path: str, fmt: str = "parquet", order: str = "line_id") -> None:
     """Rewrites ``df`` as ``n`` files of about equal size.
 

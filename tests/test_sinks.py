@@ -72,13 +72,25 @@ def test_clean_job_writes_and_reports_counters(spark, sf0001, tmp_path):
 
 def test_quarantine_outputs_partition_the_lines(spark, sf0001, tmp_path):
     classified = cities.classify_city_lines(city_records(city_lines(spark, sf0001)))
-    clean_path, bad_path = str(tmp_path / "clean"), str(tmp_path / "bad")
-    cities.write_quarantine(classified, clean_path, bad_path)
-    good = spark.read.parquet(clean_path).select("line_id")
-    bad = spark.read.parquet(bad_path)
+    paths = cities.write_quarantine(classified, str(tmp_path / "checked"))
+    good = spark.read.parquet(paths["clean"])
+    bad = spark.read.parquet(paths["quarantine"])
+    assert good.filter("status <> 'valid'").count() == 0
     assert bad.filter("status = 'valid'").count() == 0
-    ids = [r[0] for r in good.unionByName(bad.select("line_id")).collect()]
+    ids = [r[0] for r in good.select("line_id").unionByName(bad.select("line_id")).collect()]
     assert sorted(ids) == sorted(r[0] for r in classified.select("line_id").collect())
+    with pytest.raises(FileExistsError):
+        cities.write_quarantine(classified, str(tmp_path / "checked"))
+
+
+def test_region_quarantine_outputs(spark, sf0001, tmp_path):
+    checked = regions.quarantine_bad_region_lines(spark, sf0001)
+    paths = regions.write_region_quarantine(checked, str(tmp_path / "regions"))
+    lookup = spark.read.parquet(paths["lookup"])
+    short = spark.read.parquet(paths["quarantine"])
+    assert lookup.filter("status <> 'ok'").count() == 0
+    assert short.filter("status <> 'short'").count() == 0
+    assert lookup.count() + short.count() == checked.count()
 
 
 def test_compaction_writes_n_files(spark, sf0001, tmp_path):
