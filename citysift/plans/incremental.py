@@ -25,7 +25,7 @@ from citysift.operators import (
 from citysift.plans.cities import DEDUP_KEYS, clean_population_of
 from citysift.plans.sql_common import CITY_RECORDS_CTE
 from citysift.session import fresh_work_dir
-from citysift.sinks import current_version, delete_made_path, list_names, publish_tables, read_table, touch, write_table
+from citysift.sinks import complete_versions, delete_made_path, list_names, publish_tables, read_table, touch, write_table
 from citysift.sinks.max_table import compact_max_table, has_change_set, read_max_table, write_change_set
 from citysift.sources import city_lines, city_records, valid_cities
 from citysift.functions import check_steps
@@ -119,11 +119,19 @@ def incremental_clean_population_merge(
 
 
 def _histogram_snapshot(spark: SparkSession, store: str):
-    current = current_version(spark, store)
-    if current is None:
+    """(version, bins, merged deliveries) of the latest complete snapshot, or None.
+
+    Each snapshot holds the full bin summaries (a few hundred rows at most)
+    but only the deliveries that its own run merged; the ledger of merged
+    deliveries is the union over all complete snapshots, so a run never
+    rewrites the deliveries merged before it.
+    """
+    versions = complete_versions(spark, store)
+    if not versions:
         return None
-    version, folder = current
-    return version, read_table(spark, f"{folder}/bins"), read_table(spark, f"{folder}/deliveries")
+    version, folder = versions[-1]
+    ledger = spark.read.parquet(*[f"{path}/deliveries" for _, path in versions])
+    return version, read_table(spark, f"{folder}/bins"), ledger
 
 
 def build_histogram_store(lines: DataFrame, store: str, cutoff, steps: int = 10) -> str:
@@ -139,7 +147,8 @@ def fold_into_histogram_store(lines: DataFrame, store: str, cutoff, steps: int =
 
     Counts and sums add, min and max combine.  Deliveries already recorded in
     the store are skipped, so a repeated or restarted run counts nothing twice;
-    the new summaries and the new delivery record are published together.
+    the new summaries and the deliveries this run merged are published
+    together.
     """
     check_steps(steps)
     spark = lines.sparkSession
@@ -164,8 +173,7 @@ def fold_into_histogram_store(lines: DataFrame, store: str, cutoff, steps: int =
         )
         .withColumn("steps", F.lit(steps))
     )
-    recorded = merged_deliveries.unionByName(deliveries(new)).distinct()
-    return publish_tables(spark, store, version + 1, {"bins": combined, "deliveries": recorded})
+    return publish_tables(spark, store, version + 1, {"bins": combined, "deliveries": deliveries(new)})
 
 
 def read_histogram_store(spark: SparkSession, store: str, steps: int = 10) -> DataFrame:
