@@ -9,6 +9,7 @@ from citysift.operators.aggregates import (
     group_concat,
     in_unit_circle,
     last_per_key,
+    latest_of,
     log_histogram,
     merge_summaries,
     profile_counters,
@@ -56,6 +57,7 @@ __all__ = [
     "last_per_key",
     "latest_deliveries",
     "latest_lookup",
+    "latest_of",
     "log_histogram",
     "merge_summaries",
     "names_differ",

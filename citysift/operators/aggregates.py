@@ -116,9 +116,19 @@ def dedup_max(df: DataFrame, keys: Sequence[str], value: str, floor: int | None
     return df.groupBy(*_cols(keys)).agg(*aggs)
 
 
+def latest_of(value: str, order: str) -> Column:
+    """Aggregate: ``value`` of the row with the greatest non-null ``order``.
+
+    Same result as ``max_by`` for a unique ``order``, computed as the maximum
+    of (order, value) pairs, which Spark aggregates faster.
+    """
+    pair = F.when(F.col(order).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
+    return F.max(pair)["v"]
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], value: str, order: str, alias: str | None = None) -> DataFrame:
     """Per key, ``value`` of the row with the greatest ``order`` (the latest row)."""
-    return df.groupBy(*_cols(keys)).agg(F.max_by(value, order).alias(alias or value))
+    return df.groupBy(*_cols(keys)).agg(latest_of(value, order).alias(alias or value))
 
 
 def profile_counters(records: DataFrame, keys: Sequence[str] = (), with_valid: bool = False) -> DataFrame:

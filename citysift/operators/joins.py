@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citysift.operators.aggregates import last_per_key
+from citysift.operators.aggregates import last_per_key, latest_of
 from citysift.operators.filters import non_empty
 from citysift.operators.ordering import forward_fill
 from citysift.operators.sizing import broadcast_if_bounded
@@ -25,7 +25,7 @@ def latest_lookup(regions: DataFrame, keys=JOIN_KEYS, with_count: bool = False)
 
     ``regions`` are parsed region records (see ``sources.lines.usable_regions``).
     """
-    aggs = [F.max_by("region_name", "line_id").alias("region_name")]
+    aggs = [latest_of("region_name", "line_id").alias("region_name")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("n_lines"))
     return regions.groupBy(*keys).agg(*aggs)
