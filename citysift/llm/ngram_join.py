@@ -34,7 +34,9 @@ STEP = 32
 #: A pair is dropped when it reaches the threshold with a lower posterior probability.
 TOLERANCE = 1e-6
 #: Texts of a group that are compared in one go; larger groups are split into blocks of about this size.
-BLOCK = 200
+BLOCK = 500
+#: Bits of the table that keeps texts without candidates out of the shuffle; it has this size at any scale.
+FILTER_BITS = 24
 
 _random = np.random.RandomState(5)
 _FACTORS = _random.randint(0, 2**31, VALUES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -156,13 +158,12 @@ def _compare_candidates(threshold: float):
                 member = members.values.flatten()
                 nodes, table = member[0].to_numpy(), _signature_table(member[1])
                 i, j = _crossing(member[2].to_numpy())
-                # A pair that shares an earlier band is compared there.
-                for earlier in range(band):
-                    part = slice(earlier * ROWS, (earlier + 1) * ROWS)
-                    if not len(i):
-                        break
-                    keys = np.unique(table[:, part], axis=0, return_inverse=True)[1].reshape(-1)
-                    new = keys[i] != keys[j]
+                if band:  # a pair that shares an earlier band is compared there
+                    earlier = table[:, : band * ROWS].reshape(len(table), band, ROWS).astype(np.uint64)
+                    keys = (earlier << np.arange(0, 8 * ROWS, 8, dtype=np.uint64)).sum(axis=2)
+                    new = np.ones(len(i), bool)
+                    for key in keys.T:
+                        new &= key[i] != key[j]
                     i, j = i[new], j[new]
                 i, j = likely_pairs(table, table, (i, j), threshold)
                 label = group_labels(len(nodes), i, j)
@@ -240,6 +241,18 @@ def _shingle_sets(size: int):
     return gather
 
 
+def possible(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose node may be in ``wanted``, by a bit table of bounded size.
+
+    Few texts have candidates; the others need not be shuffled to find that out.
+    """
+    slot = F.pmod("node", F.lit(2**FILTER_BITS)).cast("int")
+    bits = wanted.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("_word"))
+    bits = bits.agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("_bits"))
+    found = texts.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")).join(F.broadcast(bits), "_word")
+    return found.where("shiftrightunsigned(_bits, _slot % 64) % 2 <> 0").select(*texts.columns)
+
+
 def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """Links the texts of ``docs(doc_id, text)`` whose sets of ``size``-word shingles are similar.
 
@@ -270,7 +283,8 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> Data
     likely = groups.select("band", "members").mapInArrow(_compare_candidates(threshold), "a bigint, b bigint")
     candidates = connected_components(likely)
 
-    texts = hashed.join(candidates.select("node"), "node", "left_semi").select("node", "text").dropDuplicates(["node"])
+    texts = possible(hashed, candidates).join(candidates.select("node"), "node", "left_semi")
+    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
     sets = texts.mapInArrow(_shingle_sets(size), "node bigint, shingles binary")
     members = in_blocks(candidates, "component", "node").join(signed, "node").join(nodes, "node").join(sets, "node")
     groups = members.groupBy("component", "_low", "_high").agg(
