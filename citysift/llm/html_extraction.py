@@ -16,6 +16,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from citysift.llm.words import text_slices
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(script|style|noscript|template|textarea|select|svg|math|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -188,7 +190,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     names = [*pages.columns, "text", "n_chars"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "html")):
             texts = [main_text(page.as_py() or "") for page in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from citysift.llm.byte_bpe import word_ids
+from citysift.llm.words import text_slices
 from citysift.session import checkpoint_root
 
 #: Classes up to this k are kept apart, so at most 1 / FINEST of a sequence is padding; beyond it k is a power of two.
@@ -69,7 +70,7 @@ def tokenize_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer)
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             rows, source = [], []
             for i, text in enumerate(batch.column("text")):
                 ids = encoder.ids(text.as_py() or "") + end
