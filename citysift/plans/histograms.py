@@ -14,7 +14,7 @@ from citysift.functions import bin_lower_bound, check_steps, log_bin
 from citysift.operators import latest_deliveries, log_histogram, sort_bins, summary_stats
 from citysift.plans.cities import clean_population_of
 from citysift.plans.sql_common import CITY_RECORDS_CTE, bin_sql, lower_bound_sql
-from citysift.sinks import publish_next_version, refuse_existing, write_single_text_file
+from citysift.sinks import publish_next_version, write_lines
 from citysift.sources import city_lines, valid_cities
 
 
@@ -39,11 +39,10 @@ def population_log_histogram(spark: SparkSession, tables: str, steps: int = 10)
 
 
 def write_population_histogram(histogram: DataFrame, target: str) -> None:
-    """Writes ``lower_bound<TAB>count,min,max,mean`` lines in ascending bin order as one file."""
-    refuse_existing(histogram.sparkSession, target)
+    """Writes ``lower_bound<TAB>count,min,max,mean`` lines in ascending bin order to a new folder, as one part."""
     stats = F.concat_ws(",", *[F.col(c).cast("string") for c in ("count", "min", "max", "mean")])
     text = F.concat_ws("\t", F.col("lower_bound").cast("string"), stats)
-    write_single_text_file(histogram, text, target, order=[F.col("bin")])
+    write_lines(histogram.repartition(1).sortWithinPartitions("bin"), text, target)
 
 
 POPULATION_LOG_HISTOGRAM_SQL = f"""

@@ -72,10 +72,10 @@ def write_single_text_file(df: DataFrame, text: Column | str, path: str, order:
     spark = df.sparkSession
     refuse_existing(spark, path)
     staging = f"{path}.staging-{uuid.uuid4().hex}"
-    rows = df.select(_text(text).alias("value"))
-    if order:
-        rows = df.orderBy(*order).select(_text(text).alias("value"))
-    rows.coalesce(1).write.mode("errorifexists").text(staging)
+    rows = df.repartition(1)
+    if order:  # sorted after the move into one partition, which keeps no order
+        rows = rows.sortWithinPartitions(*order)
+    rows.select(_text(text).alias("value")).write.mode("errorifexists").text(staging)
     parts = [n for n in list_names(spark, staging) if n.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {parts}")

@@ -97,9 +97,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 # Oldest modification time, relative to the newest file seen, of a file the
-# stream still picks up.  Spark's default (7 days) would silently skip a late
-# delivery copied with its original timestamp.
-DEFAULT_MAX_FILE_AGE = "3650d"
+# stream still picks up: more than the time since 1970, so none is skipped.
+# Spark's default (7 days) would leave out a late delivery copied with its
+# original timestamp.
+DEFAULT_MAX_FILE_AGE = "100000d"
 
 
 def stream_table(

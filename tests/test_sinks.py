@@ -47,9 +47,10 @@ def test_single_text_file_keeps_order(spark, tmp_path):
 
 
 def test_histogram_file_format(spark, sf0001, tmp_path):
-    target = str(tmp_path / "hist.txt")
+    target = str(tmp_path / "hist")
     hist = histograms.population_log_histogram(spark, sf0001)
     histograms.write_population_histogram(hist, target)
+    assert os.path.isdir(target)
     lines = _text_lines(target)
     rows = hist.collect()
     assert len(lines) == len(rows)
