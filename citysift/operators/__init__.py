@@ -17,7 +17,7 @@ from citysift.operators.aggregates import (
     summary_stats,
 )
 from citysift.operators.filters import names_differ, non_empty, well_formed
-from citysift.operators.deliveries import deliveries, exclude_deliveries, latest_deliveries
+from citysift.operators.deliveries import deliveries, exclude_deliveries, latest_deliveries, only_deliveries
 from citysift.operators.joins import (
     join_asof_prior,
     join_lookup,
@@ -62,6 +62,7 @@ __all__ = [
     "merge_summaries",
     "names_differ",
     "non_empty",
+    "only_deliveries",
     "profile_counters",
     "rank_within_groups",
     "sort_bins",

@@ -28,7 +28,18 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return kept.select(*lines.columns)
 
 
+def _match_deliveries(lines: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on the delivery; an unknown file name or arrival time is a value like any other."""
+    keys = broadcast_if_bounded(listed.select(*[F.col(k).alias(f"_{k}") for k in DELIVERY_KEYS]).distinct())
+    same = F.col("file_name").eqNullSafe(F.col("_file_name")) & F.col("arrived_at").eqNullSafe(F.col("_arrived_at"))
+    return lines.join(keys, same, how)
+
+
 def exclude_deliveries(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Lines whose delivery is not in ``loaded`` (a table of file_name, arrived_at)."""
-    done = loaded.select(*DELIVERY_KEYS).distinct()
-    return lines.join(broadcast_if_bounded(done), list(DELIVERY_KEYS), "left_anti").select(*lines.columns)
+    return _match_deliveries(lines, loaded, "left_anti")
+
+
+def only_deliveries(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Lines whose delivery is in ``wanted`` (a table of file_name, arrived_at)."""
+    return _match_deliveries(lines, wanted, "left_semi")

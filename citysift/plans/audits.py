@@ -24,11 +24,11 @@ PATH_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
 def delivery_lag_report(spark: SparkSession, tables: str) -> DataFrame:
     """One row per delivery: the date in its path, its arrival, the lag in days and its line count.
 
-    ``path_date`` is null when the path holds no date folder.
+    ``path_date`` is null when the path holds no date folder, or one that is no date.
     """
     lines = city_lines(spark, tables)
     per_delivery = lines.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("n_lines"))
-    path_date = F.to_date(F.nullif(F.regexp_extract("file_name", PATH_DATE_PATTERN, 1), F.lit("")))
+    path_date = F.regexp_extract("file_name", PATH_DATE_PATTERN, 1).try_cast("date")
     return per_delivery.select(
         "file_name",
         "arrived_at",
@@ -54,7 +54,7 @@ def redelivery_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Keys whose largest valid population changed between a file's previous and latest delivery.
 
     Deliveries are numbered per file on the small per-delivery table (newest
-    first) and the two newest of each file are broadcast after a size check.
+    first) and the two newest of each file that came more than once are broadcast after a size check.
     Valid lines of those two deliveries then go through one partial aggregate
     per (file, city, latitude, longitude) that keeps the largest population
     of each delivery side by side, so the lines are read once and never
@@ -67,7 +67,9 @@ def redelivery_corrections(spark: SparkSession, tables: str) -> DataFrame:
         lines.select("file_name", "arrived_at")
         .distinct()
         .withColumn("recency", F.row_number().over(order))
-        .filter(F.col("recency") <= 2)
+        .withColumn("n_deliveries", F.count("*").over(Window.partitionBy("file_name")))
+        .filter((F.col("recency") <= 2) & (F.col("n_deliveries") > 1))
+        .drop("n_deliveries")
     )
     valid = city_records(lines).filter((F.col("n_tokens") >= 7) & F.col("population").isNotNull())
     tagged = valid.join(broadcast_if_bounded(ranked), ["file_name", "arrived_at"], "inner")

@@ -16,20 +16,30 @@ from pyspark.sql import functions as F
 
 from citysift.operators import (
     bin_summaries,
-    broadcast_if_bounded,
     deliveries,
     exclude_deliveries,
     finish_histogram,
+    only_deliveries,
     sort_bins,
 )
 from citysift.plans.cities import DEDUP_KEYS, clean_population_of
 from citysift.plans.sql_common import CITY_RECORDS_CTE
 from citysift.session import fresh_work_dir
-from citysift.sinks import complete_versions, delete_made_path, list_names, publish_tables, read_table, touch, write_table
-from citysift.sinks.max_table import compact_max_table, has_change_set, read_max_table, write_change_set
+from citysift.sinks import (
+    complete_version,
+    complete_versions,
+    delete_made_path,
+    list_names,
+    new_version_folder,
+    read_table,
+    touch,
+    write_table,
+)
+from citysift.sinks.max_table import compact_max_table, next_change_set, read_max_table, write_change_set
 from citysift.sources import city_lines, city_records, valid_cities
 from citysift.functions import check_steps
 
+DELIVERY_SCHEMA = "file_name string, arrived_at timestamp"
 # Summary columns of a stored histogram.
 SUMMARY_COLUMNS = ("bin", "count", "min", "max", "sum")
 
@@ -43,47 +53,93 @@ def default_cutoff(lines: DataFrame) -> dt.datetime:
 
 
 def _until(cutoff) -> F.Column:
-    return F.col("arrived_at") <= F.lit(cutoff).cast("timestamp")
+    """Arrived by ``cutoff``; lines without an arrival time count as early ones."""
+    return (F.col("arrived_at") <= F.lit(cutoff).cast("timestamp")) | F.col("arrived_at").isNull()
 
 
 def _after(cutoff) -> F.Column:
     return F.col("arrived_at") > F.lit(cutoff).cast("timestamp")
 
 
+# new deliveries ---------------------------------------------------------------
+#
+# Every stored table keeps a ledger of the deliveries merged into it, so a run
+# takes exactly those that are not in it, whatever the cutoffs of earlier runs.
+
+
+def committed_loads(spark: SparkSession, root: str) -> list[str]:
+    return list_names(spark, f"{root}/_commits")
+
+
+def loaded_deliveries(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ledger of the table at ``root``, or None before its first commit."""
+    loads = committed_loads(spark, root)
+    if not loads:
+        return None
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(*[f"{root}/deliveries/load={load}" for load in loads])
+
+
+def take_new_deliveries(lines: DataFrame, done: DataFrame | None, listed: str) -> DataFrame | None:
+    """Lists the deliveries of ``lines`` that are not in ``done`` at the path ``listed`` and returns their rows.
+
+    Rows are chosen by the written list, and the range of its arrival times
+    reaches the scan, so earlier deliveries are not read again.  When nothing is
+    new the list is removed and None returned; but a first load (``done`` is
+    None) may be empty.
+    """
+    spark = lines.sparkSession
+    found = deliveries(lines)
+    write_table(found if done is None else exclude_deliveries(found, done), listed)
+    taken = read_table(spark, listed, schema=DELIVERY_SCHEMA)
+    micros = F.unix_micros("arrived_at")
+    span = taken.agg(
+        F.count("*").alias("n"), F.count("arrived_at").alias("dated"), F.min(micros).alias("first"), F.max(micros).alias("last")
+    ).first()
+    if not span["n"] and done is not None:
+        delete_made_path(spark, listed)
+        return None
+    if span["n"] and span["dated"] == span["n"]:
+        first, last = (F.timestamp_micros(F.lit(span[edge])) for edge in ("first", "last"))
+        lines = lines.filter(F.col("arrived_at").between(first, last))
+    return only_deliveries(lines, taken)
+
+
+def _new_load_id() -> str:
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 # clean table ----------------------------------------------------------------
 #
-# The clean table is a table of per-key maxima (see citysift.sinks.max_table):
-# run one stores the clean rows of the first period as change set 0; run two
-# stores the per-key maxima of the later rows as a change set named by its
-# cutoff.  Neither run rewrites what is stored, a repeated run two finds its
-# change set complete and writes nothing, and readers take the per-key
-# maximum.
+# The clean table is a table of per-key maxima (see citysift.sinks.max_table).
+# Each run stores the maxima of the deliveries it took as the next change set
+# and then enters them in the ledger.  A run that stops in between is repeated
+# in full by the next one, which changes no maximum.
 
 
-def _cutoff_version(cutoff) -> int:
-    moment = cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(str(cutoff))
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=dt.timezone.utc)
-    return int(moment.timestamp() * 1_000_000) + 1
+def _merge_into_clean_table(lines: DataFrame, store: str) -> str | None:
+    spark = lines.sparkSession
+    load_id = _new_load_id()
+    rows = take_new_deliveries(lines, loaded_deliveries(spark, store), f"{store}/deliveries/load={load_id}")
+    if rows is None:
+        return None
+    written = write_change_set(clean_population_of(rows), store, next_change_set(spark, store))
+    touch(spark, f"{store}/_commits/{load_id}")
+    return written
 
 
 def build_clean_table(lines: DataFrame, store: str, cutoff) -> str | None:
-    """Run one: the clean table of rows arrived by ``cutoff``."""
-    return write_change_set(clean_population_of(lines.filter(_until(cutoff))), store, 0)
+    """Run one: merges the deliveries that arrived by ``cutoff`` and are not in the table yet."""
+    return _merge_into_clean_table(lines.filter(_until(cutoff)), store)
 
 
 def upsert_clean_table(lines: DataFrame, store: str, cutoff) -> str | None:
-    """Run two: merges rows arrived after ``cutoff`` into the stored clean table.
+    """Run two: merges the deliveries that arrived after ``cutoff`` and are not in the table yet.
 
-    Only rows after the cutoff are read (the filter reaches the Parquet scan)
-    and only their per-key maxima are written: a stored key keeps the larger
-    population and a new key is added when the table is read.
+    Only rows of those deliveries are read, and only their per-key maxima are
+    written: a stored key keeps the larger population and a new key is added
+    when the table is read.  Returns None when nothing was new.
     """
-    spark = lines.sparkSession
-    if not has_change_set(spark, store, 0):
-        raise RuntimeError(f"no stored clean table in {store}; run build_clean_table first")
-    delta = clean_population_of(lines.filter(_after(cutoff)))
-    return write_change_set(delta, store, _cutoff_version(cutoff))
+    return _merge_into_clean_table(lines.filter(_after(cutoff)), store)
 
 
 def read_clean_table(spark: SparkSession, store: str) -> DataFrame:
@@ -105,7 +161,8 @@ def incremental_clean_population_merge(
 
     ``cutoff`` defaults to the midpoint of the arrival times; ``store``
     defaults to a fresh folder under the checkpoint folder.  The result equals
-    the clean table over all rows, whatever the cutoff.
+    the clean table over all rows, whatever the cutoff, also when the store
+    holds the result of earlier runs.
     """
     lines = city_lines(spark, tables)
     cutoff = cutoff if cutoff is not None else default_cutoff(lines)
@@ -130,50 +187,50 @@ def _histogram_snapshot(spark: SparkSession, store: str):
     if not versions:
         return None
     version, folder = versions[-1]
-    ledger = spark.read.parquet(*[f"{path}/deliveries" for _, path in versions])
+    ledger = spark.read.schema(DELIVERY_SCHEMA).parquet(*[f"{path}/deliveries" for _, path in versions])
     return version, read_table(spark, f"{folder}/bins"), ledger
 
 
-def build_histogram_store(lines: DataFrame, store: str, cutoff, steps: int = 10) -> str:
-    """Run one: bin summaries of rows arrived by ``cutoff`` plus the deliveries they cover."""
-    check_steps(steps)
-    part = lines.filter(_until(cutoff))
-    bins = bin_summaries(valid_cities(part, header=False), "population", steps).withColumn("steps", F.lit(steps))
-    return publish_tables(lines.sparkSession, store, 1, {"bins": bins, "deliveries": deliveries(part)})
-
-
-def fold_into_histogram_store(lines: DataFrame, store: str, cutoff, steps: int = 10) -> str:
-    """Run two: summarises rows after ``cutoff`` from deliveries not yet merged, and folds them in.
+def _merge_into_histogram(lines: DataFrame, store: str, steps: int) -> str | None:
+    """Adds the bins of deliveries not merged yet to the latest snapshot.
 
-    Counts and sums add, min and max combine.  Deliveries already recorded in
-    the store are skipped, so a repeated or restarted run counts nothing twice;
-    the new summaries and the deliveries this run merged are published
-    together.
+    Counts and sums add, min and max combine.  The new summaries and the
+    deliveries this run merged become visible together, so a repeated or
+    restarted run counts nothing twice.  Returns None when nothing was new.
     """
     check_steps(steps)
     spark = lines.sparkSession
-    snap = _histogram_snapshot(spark, store)
-    if snap is None:
-        raise RuntimeError(f"no stored histogram in {store}; run build_histogram_store first")
-    version, bins, merged_deliveries = snap
-    stored_steps = {r["steps"] for r in bins.select("steps").distinct().collect()}
-    if stored_steps - {steps}:
-        raise ValueError(f"stored summaries use steps {sorted(stored_steps)}, not {steps}")
-    new = exclude_deliveries(lines.filter(_after(cutoff)), merged_deliveries)
-    delta = bin_summaries(valid_cities(new, header=False), "population", steps)
-    combined = (
-        bins.select(*SUMMARY_COLUMNS)
-        .unionByName(delta)
-        .groupBy("bin")
-        .agg(
-            F.sum("count").cast("long").alias("count"),
-            F.min("min").cast("long").alias("min"),
-            F.max("max").cast("long").alias("max"),
-            F.sum("sum").cast("long").alias("sum"),
-        )
-        .withColumn("steps", F.lit(steps))
+    version, bins, merged = _histogram_snapshot(spark, store) or (0, None, None)
+    if bins is not None:
+        stored_steps = {r["steps"] for r in bins.select("steps").distinct().collect()}
+        if stored_steps - {steps}:
+            raise ValueError(f"stored summaries use steps {sorted(stored_steps)}, not {steps}")
+    folder = new_version_folder(store, version + 1)
+    rows = take_new_deliveries(lines, merged, f"{folder}/deliveries")
+    if rows is None:
+        delete_made_path(spark, folder)
+        return None
+    found = bin_summaries(valid_cities(rows, header=False), "population", steps).select(*SUMMARY_COLUMNS)
+    if bins is not None:
+        found = bins.select(*SUMMARY_COLUMNS).unionByName(found)
+    combined = found.groupBy("bin").agg(
+        F.sum("count").cast("long").alias("count"),
+        F.min("min").cast("long").alias("min"),
+        F.max("max").cast("long").alias("max"),
+        F.sum("sum").cast("long").alias("sum"),
     )
-    return publish_tables(spark, store, version + 1, {"bins": combined, "deliveries": deliveries(new)})
+    write_table(combined.withColumn("steps", F.lit(steps)), f"{folder}/bins")
+    return complete_version(spark, folder)
+
+
+def build_histogram_store(lines: DataFrame, store: str, cutoff, steps: int = 10) -> str | None:
+    """Run one: merges the deliveries that arrived by ``cutoff`` and are not in the store yet."""
+    return _merge_into_histogram(lines.filter(_until(cutoff)), store, steps)
+
+
+def fold_into_histogram_store(lines: DataFrame, store: str, cutoff, steps: int = 10) -> str | None:
+    """Run two: merges the deliveries that arrived after ``cutoff`` and are not in the store yet."""
+    return _merge_into_histogram(lines.filter(_after(cutoff)), store, steps)
 
 
 def read_histogram_store(spark: SparkSession, store: str, steps: int = 10) -> DataFrame:
@@ -188,7 +245,8 @@ def incremental_histogram_merge(
 ) -> DataFrame:
     """Stores bin summaries of rows landed by ``cutoff``, folds in the rest, returns the histogram.
 
-    Equal to the histogram over all rows, whatever the cutoff.
+    Equal to the histogram over all rows, whatever the cutoff, also when the
+    store holds the result of earlier runs.
     """
     check_steps(steps)
     lines = city_lines(spark, tables)
@@ -222,8 +280,10 @@ INGESTED_COLUMNS = (
 )
 
 
-def committed_loads(spark: SparkSession, root: str) -> list[str]:
-    return list_names(spark, f"{root}/_commits")
+INGESTED_SCHEMA = """
+    line_id bigint, file_name string, arrived_at timestamp, country string, city string, accent_city string, region string,
+    population_raw string, latitude string, longitude string, population int, load string, arrival_date date
+"""
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame | None:
@@ -231,51 +291,34 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame | None:
     loads = committed_loads(spark, root)
     if not loads:
         return None
-    rows = spark.read.option("basePath", f"{root}/rows").parquet(f"{root}/rows")
+    rows = spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{root}/rows").parquet(f"{root}/rows")
     return rows.filter(F.col("load").isin(loads)).select(*INGESTED_COLUMNS, "arrival_date")
 
 
-def loaded_deliveries(spark: SparkSession, root: str) -> DataFrame | None:
-    loads = committed_loads(spark, root)
-    if not loads:
-        return None
-    recorded = spark.read.parquet(f"{root}/deliveries")
-    return recorded.filter(F.col("load").isin(loads)).select("file_name", "arrived_at")
-
-
 def ingest_deliveries(lines: DataFrame, root: str) -> str | None:
     """Loads every delivery of ``lines`` not yet committed to the table at ``root``.
 
     Steps, under a new load id:
 
     1. the deliveries not yet committed are written as the load's delivery
-       list;
-    2. that small list is read back; when it is empty, the folder this run
-       just made is removed and nothing else happens;
-    3. exactly the rows of the listed deliveries are typed (header dropped,
+       list; when there are none, nothing else happens;
+    2. exactly the rows of the listed deliveries are typed (header dropped,
        positional fields, strict population) and written partitioned by
-       arrival date;
-    4. the commit marker is created; only then is the load part of the table.
-
-    Rows are chosen by the written list, so a delivery that lands while the
-    run is going is either fully in this load or left for the next one.  A
-    run that stops before its commit leaves nothing visible, and the next run
-    loads those deliveries again under a new id.  Returns the load id, or
-    None when nothing was new.
+       arrival date, after a shuffle that gives each date few files;
+    3. the commit marker is created; only then is the load part of the table.
+
+    A delivery that lands while the run is going is either fully in this load
+    or left for the next one.  A run that stops before its commit leaves nothing
+    visible, and the next run loads those deliveries again under a new id.
+    Returns the load id, or None when nothing was new.
     """
     spark = lines.sparkSession
-    done = loaded_deliveries(spark, root)
-    fresh = lines if done is None else exclude_deliveries(lines, done)
-    load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    listed = f"{root}/deliveries/load={load_id}"
-    write_table(deliveries(fresh), listed)
-    taken = read_table(spark, listed)
-    if taken.limit(1).count() == 0:
-        delete_made_path(spark, listed)
+    load_id = _new_load_id()
+    chosen = take_new_deliveries(lines, loaded_deliveries(spark, root), f"{root}/deliveries/load={load_id}")
+    if chosen is None:
         return None
-    chosen = fresh.join(broadcast_if_bounded(taken), ["file_name", "arrived_at"], "left_semi")
     typed = city_records(chosen).select(*INGESTED_COLUMNS).withColumn("arrival_date", F.to_date("arrived_at"))
-    write_table(typed, f"{root}/rows/load={load_id}", partition_by=["arrival_date"])
+    write_table(typed.hint("rebalance", "arrival_date"), f"{root}/rows/load={load_id}", partition_by=["arrival_date"])
     touch(spark, f"{root}/_commits/{load_id}")
     return load_id
 
@@ -288,10 +331,7 @@ def ingest_new_city_deliveries(spark: SparkSession, tables: str, root: str | Non
     """
     root = root or fresh_work_dir(spark, "ingested-city-lines")
     ingest_deliveries(city_lines(spark, tables), root)
-    table = read_ingested(spark, root)
-    if table is None:
-        return city_records(city_lines(spark, tables)).select(*INGESTED_COLUMNS).limit(0)
-    return table.select(*INGESTED_COLUMNS)
+    return read_ingested(spark, root).select(*INGESTED_COLUMNS)
 
 
 INGESTED_CITY_LINES_SQL = f"""

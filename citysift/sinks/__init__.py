@@ -2,13 +2,15 @@
 
 from citysift.sinks.files import (
     compact,
+    complete_version,
     complete_versions,
     current_version,
     delete_made_path,
+    has_version,
     list_names,
+    new_version_folder,
     path_exists,
     publish_next_version,
-    publish_tables,
     publish_version,
     read_current,
     read_table,
@@ -23,13 +25,15 @@ from citysift.sinks.files import (
 
 __all__ = [
     "compact",
+    "complete_version",
     "complete_versions",
     "current_version",
     "delete_made_path",
+    "has_version",
     "list_names",
+    "new_version_folder",
     "path_exists",
     "publish_next_version",
-    "publish_tables",
     "publish_version",
     "read_current",
     "read_table",

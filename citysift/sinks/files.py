@@ -176,6 +176,15 @@ def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
+def has_version(spark: SparkSession, root: str, version: int) -> bool:
+    """True when snapshot ``version`` is complete; other snapshots are not looked into."""
+    return any(
+        path_exists(spark, f"{root}/{name}/{SUCCESS_MARKER}")
+        for name in list_names(spark, root)
+        if _version_of(name) == version
+    )
+
+
 def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     versions = complete_versions(spark, root)
     return versions[-1] if versions else None
@@ -193,26 +202,19 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
-def _new_version_folder(root: str, version: int) -> str:
+def new_version_folder(root: str, version: int) -> str:
     return f"{root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish_version(df: DataFrame, root: str, version: int, partition_by: Sequence[str] = ()) -> str:
     """Writes ``df`` as snapshot ``version`` of the table at ``root``."""
-    folder = _new_version_folder(root, version)
+    folder = new_version_folder(root, version)
     write_table(df, folder, partition_by=partition_by)
     return folder
 
 
-def publish_tables(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> str:
-    """Writes several tables as one snapshot: each in its own subfolder, then the success marker.
-
-    The marker is created only after every table is written, so the tables
-    of a snapshot become visible together or not at all.
-    """
-    folder = _new_version_folder(root, version)
-    for name, df in tables.items():
-        write_table(df, f"{folder}/{name}")
+def complete_version(spark: SparkSession, folder: str) -> str:
+    """Makes a snapshot visible whose tables were written to subfolders of ``folder``: all of them or none."""
     touch(spark, f"{folder}/{SUCCESS_MARKER}")
     return folder
 

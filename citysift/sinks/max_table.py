@@ -20,11 +20,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysift.sinks.files import complete_versions, current_version, publish_version, read_table
+from citysift.sinks.files import complete_versions, current_version, has_version, publish_version, read_table
 
 
 def has_change_set(spark: SparkSession, root: str, version: int) -> bool:
-    return any(v == version for v, _ in complete_versions(spark, f"{root}/changes"))
+    return has_version(spark, f"{root}/changes", version)
+
+
+def next_change_set(spark: SparkSession, root: str) -> int:
+    """The number after every stored or compacted change set, which readers therefore never skip."""
+    latest = [current_version(spark, f"{root}/{part}") for part in ("base", "changes")]
+    return max((found[0] + 1 for found in latest if found), default=0)
 
 
 def write_change_set(changes: DataFrame, root: str, version: int) -> str | None:

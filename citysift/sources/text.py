@@ -34,10 +34,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def read_landed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_landed_text(spark: SparkSession, paths: str | list[str], last_id: int = -1) -> DataFrame:
     """One row per line: line_id, file_name, byte_offset, value, arrived_at.
 
-    ``line_id`` is unique within the result (it follows the read order); the
+    ``line_id`` follows the read order and is greater than ``last_id``.  When the
+    lines join a table that earlier calls filled, pass its largest ``line_id``, so
+    that ids stay unique and later lines win over earlier ones; the
     byte offset of the first line of each file is 0, which the header rules of
     the jobs rely on.
     """
@@ -53,7 +55,7 @@ def read_landed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     placed = lines.join(broadcast_if_bounded(splits), ["file_name", "split_start"], "inner")
     return placed.select(
-        F.col("read_position").alias("line_id"),
+        (F.col("read_position") + F.lit(last_id + 1)).alias("line_id"),
         "file_name",
         (F.col("before_split") + F.col("before_in_split")).cast("long").alias("byte_offset"),
         "value",

@@ -9,15 +9,20 @@ from the checkpoint, so no row is lost or counted twice:
 * aggregates (histogram, counters, pi) keep their state in Spark's state
   store and publish the full, small result of each micro-batch as a snapshot
   named by the batch id; a replayed batch finds its snapshot and skips it;
-* the clean table keeps each key's running maximum in the state store and
-  writes only the keys a micro-batch changed; reads take the per-key maximum
-  over a compacted base and the later change sets;
+* the clean table keeps no state: each micro-batch writes its per-key maxima
+  as a change set, and reads take the per-key maximum over a compacted base
+  and the later change sets;
 * the region labelling appends through Spark's file sink, whose commit log
   makes each batch's files visible exactly once.
+
+Batches are numbered by the checkpoint, so an output belongs to one checkpoint.
+Both carry a common marker, and a job refuses a pair without one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +39,9 @@ from citysift.operators import (
 )
 from citysift.plans.cities import DEDUP_KEYS
 from citysift.session import fresh_work_dir
-from citysift.sinks import complete_versions, publish_version, read_current
+from citysift.sinks import has_version, list_names, publish_version, read_current, touch
 from citysift.sinks.max_table import (
     compact_max_table,
-    has_change_set,
     pending_change_sets,
     read_max_table,
     write_change_set,
@@ -50,6 +54,28 @@ def _locations(spark: SparkSession, name: str, checkpoint: str | None, output: s
     return checkpoint or f"{base}/checkpoint", output or f"{base}/output"
 
 
+#: Folder of the marker that an output and its checkpoint share.
+MARKER = "_stream"
+
+
+def _claim(spark: SparkSession, checkpoint: str, output: str, settings: str = "") -> None:
+    """Ties an unused output to an unused checkpoint, or checks that the two belong together.
+
+    ``settings`` are what must not change between runs, such as ``steps=10``.
+    """
+    kind = f"stream-{settings}" if settings else "stream"
+    shared = set(list_names(spark, f"{checkpoint}/{MARKER}")) & set(list_names(spark, f"{output}/{MARKER}"))
+    if shared:
+        if any(name.partition(".")[0] != kind for name in shared):
+            raise ValueError(f"{output} was written with other settings than {settings}: {sorted(shared)}")
+        return
+    if "offsets" in list_names(spark, checkpoint) or set(list_names(spark, output)) - {MARKER}:
+        raise ValueError(f"{output} was not written from {checkpoint}; batches would be skipped or lost")
+    name = f"{kind}.{uuid.uuid4().hex}"
+    for folder in (checkpoint, output):
+        touch(spark, f"{folder}/{MARKER}/{name}")
+
+
 def _drain(batch: DataFrame) -> None:
     """Runs a replayed batch to completion without writing it anywhere.
 
@@ -65,7 +91,7 @@ def _snapshot_writer(output: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if any(v == batch_id for v, _ in complete_versions(spark, output)):
+        if has_version(spark, output, batch_id):
             _drain(batch)
             return
         publish_version(batch, output, batch_id)
@@ -95,6 +121,7 @@ def run_population_histogram_stream(
 ) -> None:
     """Consumes newly landed city lines and publishes the updated bin summaries."""
     check_steps(steps)
+    _claim(spark, checkpoint, output, f"steps={steps}")
     lines = stream_table(spark, tables, CITY_LINES, max_files_per_trigger)
     bins = bin_summaries(city_records(lines, header=False).filter(
         (F.col("n_tokens") >= 7) & F.col("population").isNotNull()), "population", steps)
@@ -125,6 +152,7 @@ def run_histogram_by_country_stream(
     number of countries times the number of bins, not by the lines.
     """
     check_steps(steps)
+    _claim(spark, checkpoint, output, f"steps={steps}")
     lines = stream_table(spark, tables, CITY_LINES, max_files_per_trigger)
     valid = city_records(lines).filter((F.col("n_tokens") >= 7) & F.col("population").isNotNull())
     bins = bin_summaries(valid.select(F.col("country_key").alias("country"), "population"), "population", steps, keys=["country"])
@@ -148,6 +176,7 @@ def stream_histogram_by_country(
 def run_city_profile_stream(
     spark: SparkSession, tables: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
 ) -> None:
+    _claim(spark, checkpoint, output)
     lines = stream_table(spark, tables, CITY_LINES, max_files_per_trigger)
     counters = profile_counters(city_records(lines))
     _run(counters.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output)), checkpoint)
@@ -169,6 +198,7 @@ def stream_city_profile_counters(
 def run_estimate_pi_stream(
     spark: SparkSession, tables: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
 ) -> None:
+    _claim(spark, checkpoint, output)
     points = stream_table(spark, tables, POINT_SAMPLES, max_files_per_trigger)
     counts = estimate_pi(points).select("n_in", "n_out")
     _run(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output)), checkpoint)
@@ -194,29 +224,22 @@ def stream_estimate_pi(
 # clean table upserts ---------------------------------------------------------------
 #
 # The clean table kept by the stream is a table of per-key maxima (see
-# citysift.sinks.max_table).  The running maximum of each key lives in Spark's
-# state store, so a micro-batch writes only the keys it changed, as the change
-# set named by its batch id, never the whole table.
-
-
-def _change_writer(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if has_change_set(batch.sparkSession, output, batch_id):
-            _drain(batch)
-            return
-        write_change_set(batch, output, batch_id)
-
-    return write
+# citysift.sinks.max_table).  A micro-batch writes its own maxima as the change
+# set named by its batch id, never the whole table, and keeps nothing in memory.
 
 
 def run_clean_population_stream(
     spark: SparkSession, tables: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Keeps each key's largest population in the state store and writes the changed keys per batch."""
+    """Writes the largest population per key of each micro-batch as a change set."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_change_set(dedup_max(batch, DEDUP_KEYS, "population", floor=None), output, batch_id)
+
+    _claim(spark, checkpoint, output)
     lines = stream_table(spark, tables, CITY_LINES, max_files_per_trigger)
     valid = city_records(lines).filter((F.col("n_tokens") >= 7) & F.col("population").isNotNull())
-    maxima = dedup_max(valid, DEDUP_KEYS, "population", floor=None)
-    _run(maxima.writeStream.outputMode("update").foreachBatch(_change_writer(output)), checkpoint)
+    _run(valid.select(*DEDUP_KEYS, "population").writeStream.foreachBatch(write), checkpoint)
 
 
 def read_clean_population_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -263,6 +286,7 @@ def run_cities_with_region_stream(
     The lookup is static, reduced to one row per key and broadcast after its
     size check; the streamed city lines are never shuffled.
     """
+    _claim(spark, checkpoint, output)
     lookup = broadcast_if_bounded(latest_lookup(usable_regions(region_lines(spark, tables))))
     lines = stream_table(spark, tables, CITY_LINES, max_files_per_trigger)
     cities = city_records(lines).filter(F.col("n_tokens") >= 7)

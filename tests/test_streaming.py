@@ -114,3 +114,32 @@ def test_late_file_with_old_timestamp_is_consumed(spark, landing, tmp_path):
         os.utime(path, (newest - 30 * 86400, newest - 30 * 86400))
     got = streams.stream_city_profile_counters(spark, folder, checkpoint=checkpoint, output=output)
     assert normalise(got.collect()) == normalise(cities.city_population_profile(spark, folder).collect())
+
+
+def test_output_belongs_to_its_checkpoint_and_settings(spark, landing, tmp_path):
+    folder, land = landing
+    checkpoint, output = str(tmp_path / "checkpoint"), str(tmp_path / "output")
+    land(0)
+    streams.stream_population_histogram(spark, folder, checkpoint=checkpoint, output=output)
+    land(1)
+    with pytest.raises(ValueError, match="not written from"):
+        streams.stream_population_histogram(spark, folder, checkpoint=str(tmp_path / "new"), output=output)
+    with pytest.raises(ValueError, match="not written from"):
+        streams.stream_population_histogram(spark, folder, checkpoint=checkpoint, output=str(tmp_path / "new"))
+    with pytest.raises(ValueError, match="other settings"):
+        streams.stream_population_histogram(spark, folder, steps=100, checkpoint=checkpoint, output=output)
+    got = streams.stream_population_histogram(spark, folder, checkpoint=checkpoint, output=output)
+    assert normalise(got.collect()) == normalise(histograms.population_log_histogram(spark, folder).collect())
+
+
+def test_late_file_dated_1970_is_consumed(spark, landing, tmp_path):
+    folder, land = landing
+    checkpoint, output = str(tmp_path / "checkpoint"), str(tmp_path / "output")
+    land(1)
+    streams.stream_clean_population(spark, folder, checkpoint=checkpoint, output=output)
+    assert not os.path.exists(f"{checkpoint}/state")
+    land(0)
+    for path in glob.glob(f"{folder}/city_file_lines.parquet/part0-*.parquet"):
+        os.utime(path, (0, 0))
+    got = streams.stream_clean_population(spark, folder, checkpoint=checkpoint, output=output)
+    assert normalise(got.collect()) == normalise(cities.clean_city_population(spark, folder).collect())
