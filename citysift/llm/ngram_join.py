@@ -283,8 +283,8 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> Data
     likely = groups.select("band", "members").mapInArrow(_compare_candidates(threshold), "a bigint, b bigint")
     candidates = connected_components(likely)
 
-    texts = possible(hashed, candidates).join(candidates.select("node"), "node", "left_semi")
-    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    # The few others that pass go with the join below; a semi-join here would run first and shuffle all texts.
+    texts = possible(hashed, candidates).groupBy("node").agg(F.first("text").alias("text"))
     sets = texts.mapInArrow(_shingle_sets(size), "node bigint, shingles binary")
     members = in_blocks(candidates, "component", "node").join(signed, "node").join(nodes, "node").join(sets, "node")
     groups = members.groupBy("component", "_low", "_high").agg(
