@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +12,26 @@ from pyspark.sql import types as T
 from citysift.operators import rank_within_groups
 from citysift.operators.sizing import broadcast_if_bounded
 from citysift.session import fresh_work_dir
-from citysift.sinks import compact, read_table, refuse_existing, write_single_text_file, write_table
-from citysift.sources import LINE_SCHEMA, city_lines, generate_words, word_lines
+from citysift.sinks import compact, read_table, refuse_existing, stored_bytes, write_single_text_file, write_table
+from citysift.sources import CITY_LINES, LINE_SCHEMA, city_lines, generate_words, word_lines
 from citysift.sources.generators import DEFAULT_SYLLABLES
+from citysift.sources.landed import table_path
 
+# Size of a compacted file: large enough for few files, small enough for one task.
+FILE_BYTES = 256 * 2**20
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 
 
-def compact_city_files(spark: SparkSession, tables: str, n: int = 4, target: str | None = None) -> DataFrame:
+def compact_city_files(spark: SparkSession, tables: str, n: int | None = None, target: str | None = None) -> DataFrame:
     """Rewrites the landed city lines as ``n`` files and returns the rewritten table read back.
 
+    ``n`` defaults to one file per ``FILE_BYTES`` of the stored table, and at least 4.
     ``target`` defaults to a fresh folder under the session's checkpoint
     folder; an existing target is refused and the source is never touched.
     """
     target = target or fresh_work_dir(spark, "compacted-city-lines")
+    if n is None:
+        n = max(4, ceil(stored_bytes(spark, table_path(tables, CITY_LINES)) / FILE_BYTES))
     compact(city_lines(spark, tables), n, target)
     return read_table(spark, target, schema=LINE_SCHEMA).select(*LINE_COLUMNS)
 

@@ -15,6 +15,7 @@ from citysift.sinks.files import (
     read_current,
     read_table,
     refuse_existing,
+    stored_bytes,
     touch,
     write_keyed_text,
     write_lines,
@@ -38,6 +39,7 @@ __all__ = [
     "read_current",
     "read_table",
     "refuse_existing",
+    "stored_bytes",
     "touch",
     "write_keyed_text",
     "write_lines",

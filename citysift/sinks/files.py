@@ -18,8 +18,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # Text formats keep timestamps to the microsecond, as Parquet and ORC do.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TEXT_FORMATS = ("csv", "json")
-# CSV marker of a null, so that empty strings survive a round trip.
-CSV_NULL = "\\N"
+# CSV marker of a null, so that empty strings survive a round trip; no line of text can hold it.
+CSV_NULL = "\n"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files below a folder."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     if path_exists(spark, path):
         raise FileExistsError(f"target already exists: {path}")

@@ -65,8 +65,9 @@ def test_top_k_plans_as_take_ordered(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_per_country_top_k_limits_before_the_shuffle(spark, sf0001):
-    plan = _plan(ranking.top_cities_per_country(spark, sf0001, 5))
+@pytest.mark.parametrize("k", [5, 5000])
+def test_per_country_top_k_limits_before_the_shuffle(spark, sf0001, k):
+    plan = _plan(ranking.top_cities_per_country(spark, sf0001, k))
     assert "WindowGroupLimit" in plan
     before_shuffle = plan.split("Exchange hashpartitioning")[1]
     assert "WindowGroupLimit" in before_shuffle

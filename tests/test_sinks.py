@@ -188,3 +188,14 @@ def test_latest_clean_table_replaced_atomically(spark, sf0001, tmp_path):
     histograms.publish_clean_city_population_latest(spark, sf0001, root)
     assert normalise(read_current(spark, root).collect()) == first
     assert first == normalise(histograms.clean_city_population_latest(spark, sf0001).collect())
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json", "csv", "orc"])
+def test_copies_keep_odd_lines(spark, tmp_path, fmt):
+    # Made-up lines that text formats could take for nulls, quotes or line ends.
+    folder = str(tmp_path / "tables")
+    values = ["", "\\N", "null", 'a "b",c', "end\r", " padded ", "back\\", None]
+    arrived = dt.datetime(2025, 4, 1, tzinfo=UTC)
+    write_line_table(spark, folder, "city_file_lines", [(i, "a.csv", i, v, arrived) for i, v in enumerate(values)])
+    copy = files.copy_dataset_to_storage(spark, folder, target=str(tmp_path / fmt), fmt=fmt)
+    assert [r["value"] for r in copy.orderBy("line_id").collect()] == values

@@ -67,3 +67,10 @@ def test_union_of_text_files_keeps_line_boundaries(spark, tmp_path):
     paths = [str(tmp_path / "first.txt"), str(tmp_path / "second.txt"), str(tmp_path / "first.txt")]
     rows = sorted(tuple(r) for r in union_text_files(spark, paths).collect())
     assert rows == [(0, 0, "a"), (0, 2, "b"), (1, 0, "b"), (1, 2, "c"), (2, 0, "a"), (2, 2, "b")]
+
+
+def test_later_landings_get_later_ids(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("one\ntwo\n", encoding="utf-8")
+    first = [r["line_id"] for r in read_landed_text(spark, str(tmp_path / "a.csv")).collect()]
+    second = [r["line_id"] for r in read_landed_text(spark, str(tmp_path / "a.csv"), last_id=max(first)).collect()]
+    assert min(second) > max(first)
