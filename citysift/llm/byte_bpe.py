@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words whose ids one worker remembers; beyond it the memory starts afresh, results stay the same.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 #: A space between white space, or after it at the end, belongs to a run that must be split as a whole.
 _RUN = re.compile(r"(?<=\s) (?:\s|$)")
 #: How the pre-tokenizer of byte-level BPE splits a text.

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken together up to this many bytes (a longer one stands alone), which bounds the memory of a worker.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _random = np.random.RandomState(20240607)
 _BYTE_VALUES = _random.randint(1, 2**63, 256, dtype=np.int64).astype(np.uint64)
@@ -72,14 +72,18 @@ class Words(NamedTuple):
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch whose texts hold at most SLICE_BYTES together, or one text."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch whose texts hold at most ``size`` bytes together, or one text.
+
+    After each part, Arrow gives memory that is no longer used back to the system.
+    """
     sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
     begin = 0
     while begin < len(sizes):
         before = sizes[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        end = max(begin + 1, int(np.searchsorted(sizes, before + size, "right")))
         yield batch.slice(begin, end - begin)
+        pa.default_memory_pool().release_unused()
         begin = end
 
 
