@@ -37,6 +37,8 @@ TOLERANCE = 1e-6
 BLOCK = 500
 #: Bits of the table that keeps texts without candidates out of the shuffle; it has this size at any scale.
 FILTER_BITS = 24
+#: Found in every text that has a word.
+WORD = r"[^\x20\x09-\x0D]"
 
 _random = np.random.RandomState(5)
 _FACTORS = _random.randint(0, 2**31, VALUES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -265,7 +267,7 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> Data
     rows without a doc_id can be linked but name no class.  Repeated rows count
     as copies of each other.  Other columns of ``docs`` are ignored.
     """
-    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("node")).where(F.trim("text") != "")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("node")).where(F.col("text").rlike(WORD))
     nodes = hashed.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("weight"))
     signed = hashed.select("node", "text").mapInArrow(_sign(size), "node bigint, signature binary")
     signed = stored(signed.groupBy("node").agg(F.first("signature").alias("signature")), "signatures")
@@ -300,7 +302,7 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> Data
     found = grouped.join(classes, "component").join(counts, "node", "left").select(
         "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")
     )
-    worded = F.when(F.trim("text") != "", F.xxhash64("text"))
+    worded = F.when(F.col("text").rlike(WORD), F.xxhash64("text"))
     return (
         docs.select("doc_id", F.coalesce(worded, F.xxhash64("doc_id", F.lit("none"))).alias("node"))
         .join(found, "node", "left")
