@@ -165,9 +165,16 @@ def fit(texts: list[str], labels: list[str]) -> Chain:
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Chain:
-    """Fits a model on at most ``rows`` rows of ``labelled(doc_id, text, lang)``, spread by a hash of doc_id."""
-    known = labelled.where("text is not null and lang is not null").select("text", "lang", "doc_id")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(rows).collect()
+    """Fits a model on at most ``rows`` rows of ``labelled(doc_id, text, lang)``, those with the least hash of doc_id.
+
+    Only about twice as many rows pass the bound on the hash, so tasks do not
+    each send ``rows`` texts to be sorted, however many tasks there are.
+    """
+    known = labelled.where("lang is not null").select("text", "lang", "doc_id")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40))
+    bound = 2**40 * min(1.0, (2 * rows + 200) / max(known.count(), 1))
+    near = known.where((place < int(bound)) & F.col("text").isNotNull())
+    chosen = near.orderBy(place, "doc_id", F.xxhash64("text")).limit(rows).collect()
     return fit([r.text for r in chosen], [r.lang for r in chosen])
 
 

@@ -47,6 +47,7 @@ def texts() -> dict[int, str | None]:
         1: " ".join(base), 2: "  ".join(base), 3: " ".join(base), 4: " ".join(near),
         5: passage(2, 30) + "\n" + passage(3, 70), 6: passage(4, 10) + "\t" + passage(3, 70) + " end",
         7: passage(5, 3000), 8: "", 9: None, 10: " \n ", 11: "one two", 12: "one two", 13: "###", 14: passage(6, 49),
+        15: " \n ",
     }
 
 
@@ -141,7 +142,7 @@ def test_similar_texts_are_linked(spark, docs):
     assert {got[i].class_id for i in (1, 2, 3, 4)} == {1}
     assert [got[i].n_links for i in (1, 2, 3, 4)] == [3, 3, 3, 3]
     assert (got[12].class_id, got[12].n_links) == (11, 1)
-    assert all((got[i].class_id, got[i].n_links) == (i, 0) for i in (5, 6, 7, 8, 9, 10, 13, 14))
+    assert all((got[i].class_id, got[i].n_links) == (i, 0) for i in (5, 6, 7, 8, 9, 10, 13, 14, 15))
 
 
 def test_components_of_a_chain(spark):
@@ -170,7 +171,17 @@ def test_language_of_switching_texts():
 def test_texts_without_letters_have_no_language(spark, docs, texts):
     model = language_id.fit([passage(1, 50), "sel sol " * 30], ["x", "y"])
     got = by_id(language_id.predict_language(docs, model))
-    assert {i for i, r in got.items() if r.lang_pred == "und"} == {8, 9, 10, 13}
+    assert {i for i, r in got.items() if r.lang_pred == "und"} == {8, 9, 10, 13, 15}
+
+
+def test_training_sample_is_bounded_and_reproducible(spark, monkeypatch):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), "id").alias("text"), F.lit("x").alias("lang"))
+    taken = []
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels: taken.append(texts))
+    language_id.train(rows.repartition(5), 40)
+    language_id.train(rows.repartition(2), 40)
+    language_id.train(rows.limit(0), 40)
+    assert len(taken[0]) == 40 and taken[0] == taken[1] and taken[2] == []
 
 
 def test_quality_rules(spark, docs, texts):
