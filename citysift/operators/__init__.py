@@ -16,7 +16,7 @@ from citysift.operators.aggregates import (
     sort_bins,
     summary_stats,
 )
-from citysift.operators.filters import names_differ, non_empty, well_formed
+from citysift.operators.filters import names_differ, non_empty
 from citysift.operators.deliveries import deliveries, exclude_deliveries, latest_deliveries, only_deliveries
 from citysift.operators.joins import (
     join_asof_prior,
@@ -71,5 +71,4 @@ __all__ = [
     "top_k",
     "top_k_per_group",
     "union_tagged",
-    "well_formed",
 ]

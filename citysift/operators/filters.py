@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def well_formed(min_fields: int, tokens_col: str = "n_tokens") -> Column:
-    """A parsed line with at least ``min_fields`` tokens."""
-    return F.col(tokens_col) >= F.lit(min_fields)
-
-
 def non_empty(*cols: str) -> Column:
     """Every named field present and not the empty string."""
     cond = F.lit(True)

@@ -2,9 +2,11 @@
 
 * delivery lag: how long after the date in its path each delivery landed;
 * re-delivery corrections: populations a later delivery of a file changed;
-* region name changes: lookup keys given more than one name over time.
+* region name changes: lookup keys given more than one name over time;
+* late deliveries: how many lines of each population bin they brought;
+* missing region codes: codes of cities that the lookup lacks.
 
-All three reduce the lines with partial aggregates and only window or join
+All of them reduce the lines with partial aggregates and only window or join
 the much smaller per-delivery or per-key tables.
 """
 
@@ -13,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citysift.operators import broadcast_if_bounded
-from citysift.plans.sql_common import CITY_RECORDS_CTE, REGION_RECORDS_CTE
-from citysift.sources import city_lines, city_records, region_lines, usable_regions
+from citysift.functions import bin_lower_bound, check_steps, log_bin
+from citysift.operators import broadcast_if_bounded, sort_bins
+from citysift.plans.sql_common import CITY_RECORDS_CTE, REGION_RECORDS_CTE, bin_sql, lower_bound_sql
+from citysift.sources import city_lines, city_records, is_complete, region_lines, usable_regions, valid_cities
 
 # Date folder of a landed file path: incoming/<yyyy-mm-dd>/<name>.
 PATH_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
+# The same where the date is the whole name of the folder above the file.
+DATE_FOLDER_PATTERN = r"(?:^|/)(\d{4}-\d{2}-\d{2})/[^/]*$"
 
 
 def delivery_lag_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,3 +137,76 @@ SELECT country_key AS country, region, arg_min(region_name, line_id) AS first_na
        CAST(count(DISTINCT region_name) AS BIGINT) AS n_names
 FROM usable_regions GROUP BY country_key, region HAVING count(DISTINCT region_name) > 1
 """
+
+
+def late_delivery_impact(spark: SparkSession, tables: str, steps: int = 10, max_lag_days: int = 7) -> DataFrame:
+    """Per population bin: valid lines, those of late deliveries, and those without a date in their path.
+
+    A delivery is late when it landed more than ``max_lag_days`` days (UTC)
+    after the date its folder is named for.  Bins and counts are those of the
+    population histogram, which skips no header.
+    """
+    lines = valid_cities(city_lines(spark, tables), header=False)
+    path_date = F.regexp_extract("file_name", DATE_FOLDER_PATTERN, 1).try_cast("date")
+    arrived = F.floor(F.unix_seconds("arrived_at") / 86400)
+    counts = (
+        lines.select(log_bin("population", check_steps(steps)).alias("bin"), (arrived - F.unix_date(path_date)).alias("lag"))
+        .groupBy("bin")
+        .agg(
+            F.count(F.lit(1)).alias("count"),
+            F.count_if(F.col("lag") > max_lag_days).alias("n_late"),
+            F.count_if(F.col("lag").isNull()).alias("n_undated"),
+        )
+    )
+    return sort_bins(counts.select("bin", bin_lower_bound("bin", steps).alias("lower_bound"), "count", "n_late", "n_undated"))
+
+
+LATE_DELIVERY_IMPACT_SQL = f"""
+WITH {CITY_RECORDS_CTE}, binned AS (
+  SELECT {bin_sql('population')} AS bin,
+         CAST(arrived_at AS DATE)
+           - TRY_CAST(nullif(regexp_extract(file_name, '{DATE_FOLDER_PATTERN}', 1), '') AS DATE) AS lag
+  FROM city_records WHERE n_tokens >= 7 AND population IS NOT NULL
+)
+SELECT bin, {lower_bound_sql('bin')} AS lower_bound, count(*) AS count,
+       count(*) FILTER (lag > 7) AS n_late, count(*) FILTER (lag IS NULL) AS n_undated
+FROM binned GROUP BY bin
+"""
+
+
+def missing_region_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Region codes of city lines that the lookup lacks, with their line count and the code probably meant.
+
+    ``likely_region`` is the one lookup code of the country that differs in
+    leading zeros only.  City lines are counted per code before any join.
+    """
+    used = (
+        city_records(city_lines(spark, tables))
+        .filter(is_complete())
+        .groupBy(F.col("country_key").alias("country"), "region")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )
+    codes = usable_regions(region_lines(spark, tables)).select(F.col("country_key").alias("country"), "region").distinct()
+    number = F.regexp_replace("region", "^0+", "").alias("number")
+    similar = codes.groupBy("country", number).agg(
+        F.when(F.count(F.lit(1)) == 1, F.max("region")).alias("likely_region")
+    )
+    missing = used.join(broadcast_if_bounded(codes), ["country", "region"], "left_anti")
+    return (
+        missing.select("*", number)
+        .join(broadcast_if_bounded(similar), ["country", "number"], "left")
+        .select("country", "region", "n_lines", "likely_region")
+    )
+
+
+MISSING_REGION_CODES_SQL = f"""
+WITH {CITY_RECORDS_CTE}, {REGION_RECORDS_CTE}, used AS (
+  SELECT country_key AS country, region, count(*) AS n_lines
+  FROM city_records WHERE byte_offset <> 0 AND n_tokens >= 7 GROUP BY ALL
+)
+SELECT country, region, n_lines,
+       (SELECT CASE WHEN count(*) = 1 THEN max(r.region) END FROM region_lookup r
+        WHERE r.country_key = used.country AND ltrim(r.region, '0') = ltrim(used.region, '0')) AS likely_region
+FROM used
+WHERE NOT EXISTS (SELECT 1 FROM region_lookup r WHERE r.country_key = used.country AND r.region = used.region)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from citysift.operators import (
     bin_summaries,
+    dedup_max,
     deliveries,
     exclude_deliveries,
     finish_histogram,
@@ -40,6 +41,7 @@ from citysift.sources import city_lines, city_records, valid_cities
 from citysift.functions import check_steps
 
 DELIVERY_SCHEMA = "file_name string, arrived_at timestamp"
+HISTORY_SCHEMA = "city string, latitude string, longitude string, arrived_at timestamp, population int"
 # Summary columns of a stored histogram.
 SUMMARY_COLUMNS = ("bin", "count", "min", "max", "sum")
 
@@ -339,3 +341,55 @@ WITH {CITY_RECORDS_CTE}
 SELECT line_id, file_name, arrived_at, country, city, accent_city, region, population_raw, latitude, longitude, population
 FROM city_records WHERE byte_offset <> 0
 """
+
+
+# clean table over time --------------------------------------------------------
+#
+# A snapshot holds the maxima of the deliveries it took per key and arrival, so
+# the table as of any time follows from the stored rows that had arrived by then.
+
+
+def store_clean_history(lines: DataFrame, store: str) -> str | None:
+    """Adds a snapshot of the deliveries of ``lines`` that are not in the store yet; earlier ones stay as they are."""
+    spark = lines.sparkSession
+    load_id = _new_load_id()
+    rows = take_new_deliveries(lines, loaded_deliveries(spark, store), f"{store}/deliveries/load={load_id}")
+    if rows is None:
+        return None
+    arrived = dedup_max(valid_cities(rows), (*DEDUP_KEYS, "arrived_at"), "population")
+    written = write_change_set(arrived, store, next_change_set(spark, store))
+    touch(spark, f"{store}/_commits/{load_id}")
+    return written
+
+
+def read_clean_history(spark: SparkSession, store: str, as_of) -> DataFrame:
+    """The clean table as it stood at ``as_of``; the time bound reaches the scan of the snapshots."""
+    snapshots = [path for _, path in complete_versions(spark, f"{store}/changes")]
+    arrived = spark.read.schema(HISTORY_SCHEMA).parquet(*snapshots).filter(F.col("arrived_at") <= F.lit(as_of).cast("timestamp"))
+    return dedup_max(arrived, DEDUP_KEYS, "population")
+
+
+def clean_city_population_as_of(spark: SparkSession, tables: str, as_of=None, store: str | None = None) -> DataFrame:
+    """The clean table over the deliveries landed by ``as_of``, from stored snapshots.
+
+    New deliveries are stored first.  ``as_of`` defaults to the midpoint of the
+    first and the last arrival, rounded down to the microsecond; ``store`` to a
+    fresh folder under the checkpoint folder.
+    """
+    lines = city_lines(spark, tables)
+    store = store or fresh_work_dir(spark, "clean-city-history")
+    store_clean_history(lines, store)
+    if as_of is None:
+        micros = F.unix_micros("arrived_at")
+        first, last = lines.agg(F.min(micros), F.max(micros)).first()
+        as_of = F.timestamp_micros(F.lit(((first or 0) + (last or 0)) // 2))
+    return read_clean_history(spark, store, as_of)
+
+
+CLEAN_CITY_POPULATION_AS_OF_SQL = f"""
+WITH {CITY_RECORDS_CTE}, middle AS (
+  SELECT make_timestamp((epoch_us(min(arrived_at)) + epoch_us(max(arrived_at))) // 2) AS as_of FROM city_records
+)
+SELECT city, latitude, longitude, CAST(greatest(max(population), 0) AS INTEGER) AS population
+FROM valid_cities, middle WHERE arrived_at <= as_of GROUP BY city, latitude, longitude
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysift.operators import check_k, first_k, last_per_key, rank_within_groups, top_k, top_k_per_group
+from citysift.operators import check_k, dedup_max, first_k, last_per_key, rank_within_groups, top_k, top_k_per_group
 from citysift.plans.sql_common import CITY_RECORDS_CTE
 from citysift.sinks import write_keyed_text
 from citysift.sources import city_lines, valid_cities
@@ -129,3 +129,42 @@ SELECT CAST(row_number() OVER (ORDER BY arrived_at, file_name, byte_offset, line
        line_id, value
 FROM city_file_lines ORDER BY arrived_at, file_name, byte_offset, line_id LIMIT {DEFAULT_K}
 """
+
+
+def rank_size_fit_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares line of log10(rank) on log10(population) per country, over its distinct cities.
+
+    Only populations above 0 count, and a city has its greatest one.  Slope,
+    intercept and r_squared are null for a country with fewer than two distinct
+    populations.  Ranks come from the range-partitioned ranking, so a country
+    with most of the cities is spread over many tasks.
+    """
+    place = ["country", "city", "latitude", "longitude"]
+    lines = valid_cities(city_lines(spark, tables)).filter("population > 0").withColumn("country", F.col("country_key"))
+    cities = dedup_max(lines, place, "population")
+    ranked = rank_within_groups(cities, ["country"], [F.col("population").desc(), *place[1:]])
+    y, x = F.log10("rank"), F.log10("population")
+    fitted = F.min("population") < F.max("population")
+    return ranked.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_cities"),
+        F.when(fitted, F.regr_slope(y, x)).alias("slope"),
+        F.when(fitted, F.regr_intercept(y, x)).alias("intercept"),
+        F.when(fitted, F.regr_r2(y, x)).alias("r_squared"),
+    )
+
+
+RANK_SIZE_FIT_BY_COUNTRY_SQL = f"""
+WITH {CITY_RECORDS_CTE}, cities AS (
+  SELECT country_key AS country, max(population) AS population
+  FROM valid_cities WHERE population > 0 GROUP BY country_key, city, latitude, longitude
+), ranked AS (
+  SELECT country, population, log10(population) AS x,
+         log10(row_number() OVER (PARTITION BY country ORDER BY population DESC)) AS y
+  FROM cities
+)
+SELECT country, count(*) AS n_cities,
+       CASE WHEN min(population) < max(population) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN min(population) < max(population) THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN min(population) < max(population) THEN regr_r2(y, x) END AS r_squared
+FROM ranked GROUP BY country
+"""

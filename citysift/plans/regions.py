@@ -22,7 +22,8 @@ from citysift.operators import (
 from citysift.operators.filters import names_differ
 from citysift.operators.sizing import broadcast_if_bounded
 from citysift.plans.sql_common import CITY_RECORDS_CTE, REGION_RECORDS_CTE
-from citysift.sinks import write_keyed_text, write_lines, write_split_tables, write_table
+from citysift.session import fresh_work_dir
+from citysift.sinks import read_table, write_keyed_text, write_lines, write_split_tables, write_table
 from citysift.sources import city_lines, city_records, region_lines, region_records, usable_regions, valid_cities
 
 
@@ -246,3 +247,40 @@ SELECT c.country_key AS country, c.region, r.region_name, CAST(count(*) AS BIGIN
 FROM valid_cities c JOIN region_lookup r ON c.country_key = r.country_key AND c.region = r.region
 GROUP BY c.country_key, c.region, r.region_name
 """
+
+
+def city_gazetteer(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Publishes one row per clean city: population, country, display name, region code and region name.
+
+    A city is described by its line with the greatest population, the latest of
+    them on a tie.  ``region_name`` is null where the lookup lacks the code.  The
+    table is written to the new folder ``target`` (by default one under the
+    checkpoint folder) and read back from there.
+    """
+    described = F.max(F.struct("population", "line_id", "country_key", "accent_city", "region")).alias("line")
+    best = valid_cities(city_lines(spark, tables)).groupBy("city", "latitude", "longitude").agg(described)
+    lookup = latest_lookup(usable_regions(region_lines(spark, tables)))
+    gazetteer = join_lookup(best.select("city", "latitude", "longitude", "line.*"), lookup, how="left").select(
+        "city",
+        "latitude",
+        "longitude",
+        F.col("country_key").alias("country"),
+        "accent_city",
+        "region",
+        "region_name",
+        F.greatest("population", F.lit(0)).alias("population"),
+    )
+    target = target or fresh_work_dir(spark, "city-gazetteer")
+    write_table(gazetteer, target)
+    return read_table(spark, target, schema=gazetteer.schema)
+
+
+CITY_GAZETTEER_SQL = f"""
+WITH {CITY_RECORDS_CTE}, {REGION_RECORDS_CTE}, best AS (
+  SELECT * FROM valid_cities
+  QUALIFY row_number() OVER (PARTITION BY city, latitude, longitude ORDER BY population DESC, line_id DESC) = 1
+)
+SELECT b.city, b.latitude, b.longitude, b.country_key AS country, b.accent_city, b.region, r.region_name,
+       greatest(b.population, 0) AS population
+FROM best b LEFT JOIN region_lookup r ON b.country_key = r.country_key AND b.region = r.region
+"""

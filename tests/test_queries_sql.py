@@ -62,6 +62,11 @@ CASES = [
     (audits.redelivery_corrections, audits.REDELIVERY_CORRECTIONS_SQL),
     (audits.region_name_changes, audits.REGION_NAME_CHANGES_SQL),
     (streams.stream_histogram_by_country, histograms.HISTOGRAM_BY_COUNTRY_SQL),
+    (audits.late_delivery_impact, audits.LATE_DELIVERY_IMPACT_SQL),
+    (audits.missing_region_codes, audits.MISSING_REGION_CODES_SQL),
+    (ranking.rank_size_fit_by_country, ranking.RANK_SIZE_FIT_BY_COUNTRY_SQL),
+    (regions.city_gazetteer, regions.CITY_GAZETTEER_SQL),
+    (incremental.clean_city_population_as_of, incremental.CLEAN_CITY_POPULATION_AS_OF_SQL),
 ]
 
 
