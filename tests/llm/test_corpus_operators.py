@@ -194,6 +194,16 @@ def test_quality_rules(spark, docs, texts):
     assert [(got[i].n_repeat_words, got[i].n_dup_lines) for i in (1, 2)] == [(6, 1), (4, 0)]
 
 
+def test_toxic_texts_are_dropped(spark):
+    # Made-up texts; "grobian" and "lump" stand for insults, once in each toxic text.
+    rows = [(i, passage(i, 200) + (" Grobian, lump! " if i % 5 == 0 else " ") + passage(i + 1000, 200)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    judged = docs.where("doc_id < 150").select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    trusted = judged.where("toxic = 0").select("doc_id")
+    got = by_id(quality_rules.apply_rules(docs, trusted, threshold=-9.0, judged=judged))
+    assert {i for i, r in got.items() if not r.kept} == set(range(0, 200, 5))
+
+
 def test_scores_add_up(spark, docs, texts):
     training = spark.createDataFrame([("Ka lo",), ("ka",), (None,)], "text string")
     got = by_id(lm_scoring.score_texts(docs.unionByName(docs.limit(0)), training))
