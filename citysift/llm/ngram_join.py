@@ -258,9 +258,11 @@ def possible(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """Links the texts of ``docs(doc_id, text)`` whose sets of ``size``-word shingles are similar.
 
-    Returns one row per input row: doc_id, class_id (the least doc_id among all
+    Returns one row per input row, first of all doc_id, class_id (the least doc_id among all
     rows that links connect to it, itself included) and n_links (the other rows
     with a Jaccard similarity of at least ``threshold``, equal texts included).
+    text_hash and class_hash tell texts and classes apart where doc_ids are
+    missing or repeated; they are null for texts without words.
 
     Texts of fewer than ``size`` words have all their words as one shingle.
     Null texts and texts without words have no links and are their own class;
@@ -300,16 +302,19 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> Data
     )
     classes = grouped.groupBy("component").agg(F.min("least").alias("class_id"))
     found = grouped.join(classes, "component").join(counts, "node", "left").select(
-        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")
+        "node", "component", "class_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")
     )
     worded = F.when(F.col("text").rlike(WORD), F.xxhash64("text"))
     return (
         docs.select("doc_id", F.coalesce(worded, F.xxhash64("doc_id", F.lit("none"))).alias("node"))
         .join(found, "node", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select(
+            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.when(F.col("component").isNotNull(), F.col("node")).alias("text_hash"), F.col("component").alias("class_hash"),
+        )
     )
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near copies among all documents: five-word shingles, similarity of at least 0.8."""
-    return link_similar(spark.read.parquet(f"{tables}/documents.parquet"))
+    return link_similar(spark.read.parquet(f"{tables}/documents.parquet")).select("doc_id", "class_id", "n_links")

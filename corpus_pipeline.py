@@ -28,9 +28,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the least doc_id of each group of near copies."""
-    copies = ngram_join.link_similar(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """Keeps one document of each group of near copies, that with the least doc_id.
+
+    Documents are told apart by doc_id and text, so a repeated or missing doc_id
+    neither saves a copy nor takes another text with it.
+    """
+    linked = ngram_join.link_similar(docs).where("n_links > 0")
+    texts = stored(linked.groupBy("class_hash", "doc_id", "text_hash").agg(F.count("*").alias("times")), "copies")
+    first = texts.groupBy("class_hash").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    kept = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
+    marked = texts.join(first, "class_hash").select(F.col("doc_id").alias("_id"), "text_hash", "times", kept.alias("kept"))
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("text_hash"))
+    others = hashed.join(marked.where("not kept or times > 1"), same, "left_anti")
+    repeated = hashed.join(marked.where("kept and times > 1"), same, "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return others.unionByName(repeated).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

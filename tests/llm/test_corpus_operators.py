@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from citysift.llm import (
     components,
     decontamination,
@@ -145,6 +146,17 @@ def test_similar_texts_are_linked(spark, docs):
     assert all((got[i].class_id, got[i].n_links) == (i, 0) for i in (5, 6, 7, 8, 9, 10, 13, 14, 15))
 
 
+def test_one_document_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (passage(i, 80) for i in range(20, 24))
+    # Made-up rows: one landed twice, one whose doc_id a copy shares, and copies without a doc_id.
+    rows = [(1, a), (1, a), (2, a + " end"), (2, b), (None, c), (None, c), (None, c + " end"), (3, d), (None, d), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "x", "y", 0) for i, t in rows], "doc_id int, text string, lang string, source string, n_chars long")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    without_id = [t for i, t in left if i is None]
+    assert len(without_id) == 1 and without_id[0] in (c, c + " end")
+    assert sorted((x for x in left if x[0]), key=repr) == sorted([(1, a), (2, b), (3, d), (4, None), (4, None)], key=repr)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (7, 7), (1, None)], "a bigint, b bigint")
     got = {r.node: r.component for r in components.connected_components(links).collect()}
