@@ -15,6 +15,8 @@ from citysift.llm import decontamination, language_id, ngram_join, packing, subs
 from citysift.llm.storage import stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Least mean probability of a document's language; labelled good documents, down to single words, have more than 0.5.
+LEAST_SCORE = 0.45
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -22,9 +24,15 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without a letter."""
+    """Drops null texts, texts without a letter, and texts in which no known language prevails.
+
+    Where the labels do not tell languages apart, all texts with a letter stay.
+    """
     model = language_id.train(docs.where(~language_id.held_out(0)))
-    return language_id.predict_language(docs, model).where("lang_pred <> 'und'").select(*COLUMNS)
+    if not model.weights.any():
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = language_id.predict_language(docs, model)
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE)).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

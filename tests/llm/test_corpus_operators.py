@@ -186,6 +186,21 @@ def test_texts_without_letters_have_no_language(spark, docs, texts):
     assert {i for i, r in got.items() if r.lang_pred == "und"} == {8, 9, 10, 13, 15}
 
 
+def test_language_stage_with_and_without_labels(spark):
+    # Made-up languages of different syllables; the last text but one has equal parts of all.
+    speak = {"w": ["ka", "ko"], "x": ["sel", "sil"], "y": ["mur", "mor"], "z": ["bif", "buf"]}
+    draw = random.Random(2)
+    said = [(k, " ".join("".join(draw.choices(speak[k], k=3)) for _ in range(64))) for k in [*speak] * 30]
+    rows = [(i, t, k, "s", 0) for i, (k, t) in enumerate(said)]
+    rows += [(200, " ".join(t for _, t in said[:4]), None, "s", 0), (201, "12 34", None, "s", 0), (202, None, None, "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, n_chars long")
+    left = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert left == set(range(120))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()}
+    assert left == {*range(120), 200}
+
+
 def test_training_sample_is_bounded_and_reproducible(spark, monkeypatch):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), "id").alias("text"), F.lit("x").alias("lang"))
     taken = []
