@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from citysift.llm.words import NOT_ALPHANUMERIC, Words, _BYTE_BASE, _BYTE_VALUES, _power_tables, find_words, mix, text_slices
 
 FEATURE_BITS = 17
 AFFIXES = (1, 2, 3, 4)
-#: Labelled rows that the model is fitted on, chosen by a hash of their doc_id.
-TRAINING_ROWS = 800
+#: Labelled rows that the model is fitted on, in equal parts for each language, and the least part of one.
+TRAINING_ROWS, LEAST_ROWS = 800, 20
 #: Training chains join runs of this many words from different texts, so that languages change within them.
 RUN, RUNS = 16, 4
 STEPS, RATE = 40, 0.3
@@ -165,16 +166,21 @@ def fit(texts: list[str], labels: list[str]) -> Chain:
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Chain:
-    """Fits a model on at most ``rows`` rows of ``labelled(doc_id, text, lang)``, those with the least hash of doc_id.
+    """Fits a model on about ``rows`` rows of ``labelled(doc_id, text, lang)``, as many of each language.
 
-    Only about twice as many rows pass the bound on the hash, so tasks do not
-    each send ``rows`` texts to be sorted, however many tasks there are.
+    Rare languages thus have their rows in it whatever the others' share.  Within
+    a language, rows with the least hash of doc_id are taken.  Only about twice as
+    many pass the bound on the hash, so tasks do not each send all their texts to
+    be sorted, however many tasks there are.
     """
-    known = labelled.where("lang is not null").select("text", "lang", "doc_id")
+    known = labelled.where("lang is not null and text is not null").select("text", "lang", "doc_id")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("_size"))
+    share = max(LEAST_ROWS, rows // max(sizes.count(), 1))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40))
-    bound = 2**40 * min(1.0, (2 * rows + 200) / max(known.count(), 1))
-    near = known.where((place < int(bound)) & F.col("text").isNotNull())
-    chosen = near.orderBy(place, "doc_id", F.xxhash64("text")).limit(rows).collect()
+    near = known.join(F.broadcast(sizes), "lang").where(place.cast("double") * F.col("_size") < float(2**40 * (2 * share + 200)))
+    order = [place, F.col("doc_id"), F.xxhash64("text")]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    chosen = near.withColumn("_rank", rank).where(F.col("_rank") <= share).orderBy(*order).collect()
     return fit([r.text for r in chosen], [r.lang for r in chosen])
 
 

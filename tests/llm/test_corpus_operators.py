@@ -186,6 +186,15 @@ def test_texts_without_letters_have_no_language(spark, docs, texts):
     assert {i for i, r in got.items() if r.lang_pred == "und"} == {8, 9, 10, 13, 15}
 
 
+def test_rare_languages_are_in_the_training_sample(spark, monkeypatch):
+    lang = F.when(F.col("id") % 1000 == 7, "rare").otherwise("common")
+    rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), "id").alias("text"), lang.alias("lang"))
+    taken = []
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels: taken.extend(labels))
+    language_id.train(rows, 60)
+    assert (taken.count("rare"), taken.count("common")) == (5, 30)
+
+
 def test_language_stage_with_and_without_labels(spark):
     # Made-up languages of different syllables; the last text but one has equal parts of all.
     speak = {"w": ["ka", "ko"], "x": ["sel", "sil"], "y": ["mur", "mor"], "z": ["bif", "buf"]}
