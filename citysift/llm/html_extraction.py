@@ -52,23 +52,40 @@ NAME_COSTS = dict.fromkeys(
     9.0,
 ) | {"header": 7.0, "article": -3.0, "content": -1.5, "main": -1.5, "post": -1.5, "entry": -1.5, "story": -1.5, "body": -0.5}
 
+#: A class or id of these words alone names content; other names beside it, as in "content has-sidebar", tell of the layout.
+CONTENT_NAMES = frozenset("article content main post entry story".split())
+#: Blocks that hold others, with the elements whose start ends them; any new block ends other BREAKS.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th", "tr"), "th": ("td", "th", "tr")}
+
 NEIGHBOURS, SIBLINGS, STRANGERS = 0.8, 0.8, 0.2
 
 
+def name_cost(attributes: str) -> float:
+    """Evidence from the class, id and role of an element."""
+    names = [[w.lower() for w in _PART.findall(n)] for m in _NAMES.findall(attributes) for n in "".join(m).split()]
+    if any(n and CONTENT_NAMES.issuperset(n) for n in names):
+        names = [n for n in names if len(n) == 1 or CONTENT_NAMES.issuperset(n)]
+    return max((NAME_COSTS[w] for n in names for w in n if w in NAME_COSTS), key=abs, default=0.0)
+
+
 def page_blocks(page: str) -> list[tuple[str, float, int]]:
     """(text, cost, container) of each block with text, in page order; a positive cost speaks for boilerplate."""
     blocks: list[tuple[str, float, int]] = []
     parts: list[str] = []
     linked = 0
     in_link = False
-    containers = [("", 0.0, 0)]
+    # Of each open container: element, cost, number, the part of the cost that boilerplate names have,
+    # and the open blocks with such names in it.
+    containers: list[list] = [["", 0.0, 0, 0.0, []]]
+    seen: set[str] = set()
     opened = done = 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, cost, container = containers[-1]
+            _, cost, container, named, inner = containers[-1]
+            cost += named + sum(c for _, c in inner)
             share = min(1.0, linked / len(text))
             cost += 2.5 * share - 0.5 - min(len(text), 200) / 200
             blocks.append((text, cost, container))
@@ -91,16 +108,31 @@ def page_blocks(page: str) -> list[tuple[str, float, int]]:
             parts.append(" ")
         elif name in BREAKS or name in CONTAINERS:
             close_block()
+            inner = containers[-1][4]
+            if tag[2]:
+                at = next((i for i, (x, _) in enumerate(inner) if x == name), len(inner))
+            else:
+                at = next((i for i, (x, _) in enumerate(inner) if name in ENDED_BY.get(x, (name,))), len(inner))
+            del inner[at:]
             if name in CONTAINERS and not tag[2]:
+                if name in ("article", "main") and name not in seen:
+                    # What holds the page's first article is no boilerplate, whatever its name says of the layout.
+                    seen.add(name)
+                    for container in containers:
+                        container[3] = 0.0
                 cost = containers[-1][1] + ELEMENT_COSTS.get(name, 0.0)
+                named = containers[-1][3] + sum(c for _, c in inner)
                 if tag[4]:
-                    named = {w.lower() for m in _NAMES.findall(tag[4]) for w in _PART.findall("".join(m))}
-                    if name not in ("html", "body"):
-                        cost += max((NAME_COSTS[w] for w in named if w in NAME_COSTS), key=abs, default=0.0)
+                    own = name_cost(tag[4]) if name not in ("html", "body") else 0.0
+                    cost, named = cost + min(own, 0.0), named + max(own, 0.0)
                     if _HIDDEN.search(tag[4]):
                         cost += 9.0
                 opened += 1
-                containers.append((name, cost, opened))
+                containers.append([name, cost, opened, named, []])
+            elif name in BREAKS and not tag[2]:
+                # A heading or cell named header is one of the content, so only clear names count.
+                if name != "hr" and tag[4] and (own := name_cost(tag[4])) > NAME_COSTS["header"]:
+                    inner.append((name, own))
             elif name in CONTAINERS:
                 at = next((i for i in range(len(containers) - 1, 0, -1) if containers[i][0] == name), None)
                 if at:

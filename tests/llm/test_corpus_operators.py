@@ -260,6 +260,21 @@ def test_main_text_of_a_made_up_page(spark):
     assert got == {1: "A & B\nFirst line goes on.\nSecond one.", 2: "", 3: "", 4: "<p"}
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<div class="content has-sidebar"><p>One of two.<p>Two of two.</div>', "One of two.\nTwo of two."),
+        ('<div class="with-sidebar"><article><p>One.</p></article><div class="sidebar"><p>Side.</div></div>', "One."),
+        ('<article><p>One.</p><p class="advert">Buy.</p><p>Two.</p></article>', "One.\nTwo."),
+        ('<article><ul><li class="promo">Buy <p>more.</p><li>One.</ul><p>Two.</article>', "One.\nTwo."),
+        ('<article><p>One.</p><div class="comments"><p>A reader.</p></div></article>', "One."),
+        ('<article><table><tr class="ad"><td>Buy.<td>More.<tr><td>One.</table></article>', "One."),
+    ],
+)
+def test_names_of_layout_and_of_blocks(page, text):
+    assert html_extraction.main_text(page) == text
+
+
 def test_minimum_cut_is_least():
     draw = random.Random(4)
     for _ in range(60):
