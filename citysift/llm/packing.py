@@ -23,18 +23,12 @@ from citysift.llm.byte_bpe import word_ids
 from citysift.llm.words import text_slices
 from citysift.session import checkpoint_root
 
-#: Classes up to this k are kept apart, so at most 1 / FINEST of a sequence is padding; beyond it k is a power of two.
+#: At most 1 / FINEST of a full sequence is padding.
 FINEST = 32
 #: Parts in which pieces are numbered side by side.
 PARTS = 256
 
 
-def piece_class(length: int, capacity: int) -> int:
-    """How many pieces of this length share a sequence."""
-    fits = capacity // length
-    return fits if fits <= FINEST else 1 << (fits.bit_length() - 1)
-
-
 def cut_lengths(total: int, capacity: int) -> list[int]:
     """Lengths of the pieces of a document, in order: whole sequences, then reciprocal parts of one.
 
@@ -122,14 +116,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     together at the end.  ``pieces`` is read more than once, so it should be a
     stored table.
     """
-    fits = F.floor(F.lit(capacity) / F.col("length")).cast("int")
-    power = F.lit(0)
-    for bit in range(5, capacity.bit_length()):
-        power = F.when(fits >= 2**bit, 2**bit).otherwise(power)
-    classed = pieces.withColumn("_class", F.when(fits <= FINEST, fits).otherwise(power).cast("int")).withColumn(
+    classed = pieces.withColumn("_class", F.floor(F.lit(capacity) / F.col("length")).cast("int")).withColumn(
         "_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(PARTS)).cast("int")
     )
-    counts = classed.groupBy("_class", "_part").count()  # at most PARTS rows for each of some forty classes
+    counts = classed.groupBy("_class", "_part").count()  # at most PARTS rows for each of some ninety classes
     earlier = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = counts.select(
         "_class", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"),

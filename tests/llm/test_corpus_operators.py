@@ -112,6 +112,12 @@ def test_packing_round_trip(spark, docs, texts):
         assert end <= 256
 
 
+def test_short_pieces_fill_their_sequences(spark):
+    pieces = spark.range(620).select(F.col("id").alias("doc_id"), *(F.lit(n).cast("long").alias(c) for c, n in (("start", 0), ("length", 33), ("ids_crc32", 0))))
+    packed = packing.pack_pieces(pieces, 2048).groupBy("sequence_id").count().collect()
+    assert sorted(r["count"] for r in packed) == [62] * 10
+
+
 def test_contamination_and_removal(spark, docs, texts):
     items = [("b", " ".join(texts[7].split()[500:525]).upper().replace("É", "é")), ("a", "one, TWO"), ("c", None), ("d", "...")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
