@@ -23,8 +23,8 @@ from citysift.llm.ngram_join import group_labels
 from citysift.llm.storage import stored
 from citysift.llm.words import text_slices
 
-#: Fingerprints are dealt into about this many tiles, but into no smaller ones than LEAST_TILE.
-TILES, LEAST_TILE = 200, 4096
+#: Fingerprints are dealt into about this many tiles, of no fewer and no more than the numbers below.
+TILES, LEAST_TILE, MOST_TILE = 200, 4096, 250_000
 #: Fingerprints on each side of one comparison inside a task.
 STRIP = 512
 #: Links that a task remembers before it merges them into groups.
@@ -91,20 +91,16 @@ def close_pairs(a: np.ndarray, b: np.ndarray, radius: int) -> Iterator[tuple[np.
 def _compare(radius: int):
     def compare(tiles: pa.Table) -> pa.Table:
         """Links the fingerprints of two tiles, or of one, to the least member of the group they form here."""
-        values = tiles.column("fingerprint").to_numpy().view(np.uint64)
-        tile, low, high = (tiles.column(c).to_numpy() for c in ("tile", "low", "high"))
-        left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-        i, j = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if len(left) and len(right):
-            found, waiting = [(i, j)], 0
-            for a, b in close_pairs(values[left], values[right], radius):
-                found.append((left[a], right[b]))
-                waiting += len(a)
-                if waiting > LINKS:
-                    label = group_labels(len(values), *map(np.concatenate, zip(*found)))
-                    found, waiting = [(np.arange(len(values)), label)], 0
-            i, j = map(np.concatenate, zip(*found))
-        label = group_labels(len(values), i, j)
+        members = [np.array(t, np.int64).view(np.uint64) for t in tiles.column("members").to_pylist()]
+        values = np.concatenate(members)
+        right = len(values) - len(members[-1])  # a tile that meets itself comes alone
+        found, waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+        for i, j in close_pairs(members[0], members[-1], radius):
+            found.append((i, j + right))
+            waiting += len(i)
+            if waiting > LINKS:
+                found, waiting = [(np.arange(len(values)), group_labels(len(values), *map(np.concatenate, zip(*found))))], 0
+        label = group_labels(len(values), *map(np.concatenate, zip(*found)))
         linked = np.flatnonzero(label != np.arange(len(values)))
         return pa.table({"a": values[linked].view(np.int64), "b": values[label[linked]].view(np.int64)})
 
@@ -118,7 +114,7 @@ def link_fingerprints(distinct: DataFrame, radius: int = 4) -> DataFrame:
     """
     counted = distinct.select("fingerprint", F.bit_count("fingerprint").alias("ones"))
     sizes = {r["ones"]: r["count"] for r in counted.groupBy("ones").count().collect()}  # 65 rows at most
-    tile_size = max(LEAST_TILE, sum(sizes.values()) // TILES)
+    tile_size = min(max(LEAST_TILE, sum(sizes.values()) // TILES), MOST_TILE)
     # Tiles are numbered through all population counts, those of one count one after another.
     first = [0, *accumulate(-(-sizes.get(ones, 0) // tile_size) for ones in range(65))]
     starts = F.array(*[F.lit(first[min(max(ones, 0), 65)]) for ones in range(-radius, 66 + radius)])
@@ -127,11 +123,11 @@ def link_fingerprints(distinct: DataFrame, radius: int = 4) -> DataFrame:
         return F.get(starts, ones + radius)
 
     ones = F.col("ones")
-    here = start(ones) + F.pmod(F.xxhash64("fingerprint"), start(ones + 1) - start(ones)).cast("int")
-    others = F.sequence(start(ones - radius), start(ones + radius + 1) - 1)
-    dealt = counted.withColumn("tile", here).withColumn("_other", F.explode(others))
-    dealt = dealt.select("fingerprint", "tile", F.least("tile", "_other").alias("low"), F.greatest("tile", "_other").alias("high"))
-    return dealt.groupBy("low", "high").applyInArrow(_compare(radius), "a bigint, b bigint")
+    tile = start(ones) + F.pmod(F.xxhash64("fingerprint"), start(ones + 1) - start(ones)).cast("int")
+    tiles = counted.groupBy("ones", tile.alias("tile")).agg(F.collect_list("fingerprint").alias("members"))
+    meeting = F.explode(F.sequence(start(ones - radius), start(ones + radius + 1) - 1)).alias("other")
+    pairs = tiles.select("members", "tile", meeting).groupBy(F.least("tile", "other"), F.greatest("tile", "other"))
+    return pairs.applyInArrow(_compare(radius), "a bigint, b bigint")
 
 
 def link_near_copies(docs: DataFrame, radius: int = 4, size: int = 4) -> DataFrame:
