@@ -15,6 +15,8 @@ import numpy as np
 
 #: Words whose ids one worker remembers; beyond it the memory starts afresh, results stay the same.
 REMEMBERED_WORDS = 100_000
+#: Longer words, such as whole texts without spaces, are encoded each time, so the memory has a bounded size.
+REMEMBERED_LENGTH = 40
 #: A space between white space, or after it at the end, belongs to a run that must be split as a whole.
 _RUN = re.compile(r"(?<=\s) (?:\s|$)")
 #: How the pre-tokenizer of byte-level BPE splits a text.
@@ -62,6 +64,8 @@ class WordIds(dict):
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > REMEMBERED_LENGTH:
+            return self._encode(" " + word)
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         ids = self[word] = self._encode(" " + word)

@@ -21,12 +21,13 @@ from pyspark.sql.window import Window
 
 from citysift.llm.byte_bpe import word_ids
 from citysift.llm.words import text_slices
+from citysift.operators.sizing import broadcast_if_bounded
 from citysift.session import checkpoint_root
 
 #: At most 1 / FINEST of a full sequence is padding.
 FINEST = 32
-#: Parts in which pieces are numbered side by side.
-PARTS = 256
+#: Pieces are numbered side by side in parts of at most about PART_ROWS, and in no fewer parts than LEAST_PARTS.
+PART_ROWS, LEAST_PARTS = 1_000_000, 256
 
 
 def cut_lengths(total: int, capacity: int) -> list[int]:
@@ -110,16 +111,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Gives each row of ``pieces(doc_id, start, length, ...)`` a sequence_id and an offset there.
 
     Sequences hold at most ``capacity`` tokens, without gaps from offset 0.
-    Pieces are numbered per class within ``PARTS`` parts, and a table of counts
+    Pieces are numbered per class within parts of a bounded size, and a table of counts
     per part and class turns these into numbers over the whole class.  The fewer
     than k pieces per class that fill no sequence are a bounded rest, packed
     together at the end.  ``pieces`` is read more than once, so it should be a
     stored table.
     """
+    n_parts = max(LEAST_PARTS, pieces.count() // PART_ROWS)
     classed = pieces.withColumn("_class", F.floor(F.lit(capacity) / F.col("length")).cast("int")).withColumn(
-        "_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(PARTS)).cast("int")
+        "_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_parts)).cast("int")
     )
-    counts = classed.groupBy("_class", "_part").count()  # at most PARTS rows for each of some ninety classes
+    counts = classed.groupBy("_class", "_part").count()  # a row for each part and each of some ninety classes
     earlier = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = counts.select(
         "_class", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"),
@@ -133,7 +135,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     within = Window.partitionBy("_part", "_class").orderBy("doc_id", "start", "ids_crc32")
     numbered = (
         classed.withColumn("_number", F.row_number().over(within) - 1)
-        .join(F.broadcast(parts.join(F.broadcast(firsts), "_class")), ["_class", "_part"])
+        .join(broadcast_if_bounded(parts.join(F.broadcast(firsts), "_class")), ["_class", "_part"])
         .withColumn("_number", F.col("_number") + F.col("_before"))
         .withColumn("_bin", F.floor(F.col("_number") / F.col("_class")))
     )

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from citysift.session import fresh_work_dir
 
+#: Rows that Spark hands to a Python worker at a time, and bytes of a Parquet row group while it is written.
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "parquet.block.size": str(16 * 2**20)}
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Sets the session's batches to a size that suits rows of whole texts.
+
+    The usual ones hold thousands of narrow rows; filled with texts, several of
+    them at once take a good part of an executor's memory.
+    """
+    for key, value in TEXT_BATCHES.items():
+        spark.conf.set(key, value)
+
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Writes a table to a new folder under the shared checkpoint folder and reads it back.

@@ -107,27 +107,30 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         texts.mapInArrow(_anchors(window), f"anchor bigint, doc_id {kind}").join(copies, "doc_id", "left_anti"),
         "window-anchors",
     )
+    # Written first, so that the joins below can split an anchor or a window that very many documents have.
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    listed = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = stored(shared.select("anchor"), "shared-anchors")
+    listed = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     windows = stored(
         texts.join(listed, "doc_id").mapInArrow(_windows(window), f"window bigint, doc_id {kind}, start int"),
         "shared-windows",
     )
     first = windows.groupBy("window").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
-    repeated = windows.join(first.where("_first < _last"), "window").where("doc_id > _first")
+    first = stored(first.where("_first < _last").drop("_last"), "repeated-windows")
+    repeated = windows.join(first, "window").where("doc_id > _first")
     found = repeated.select("doc_id", "start", F.lit(False).alias("copied")).unionByName(
         copies.select("doc_id", F.lit(None).cast("int").alias("start"), F.lit(True).alias("copied"))
     )
     return found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.max("copied").alias("copied"))
 
 
-def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, join_all: bool = True) -> DataFrame:
     """Replaces ``text`` by the words that no earlier document holds in a window of ``window`` words.
 
     A word goes if it lies in a window whose word sequence also starts in a row
     with a smaller doc_id; windows are judged on the input, not on what is left.
     Adds n_words and n_removed to the columns of ``docs``, in place of columns so named.  Kept words are
-    joined by single spaces.  A null text has no words and becomes an empty one;
+    joined by single spaces, also in texts that lose none, unless ``join_all`` is false.  A null text has no words and becomes an empty one;
     rows without a doc_id keep all their words, and so do texts shorter than the
     window.  Repeated rows are treated alike; where rows with different texts
     share a doc_id, what is found in one is cut from all of them.
@@ -152,6 +155,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
                 kept = []
                 for i, text in enumerate(batch.column("text").fill_null("").cast(pa.binary()).to_pylist()):
+                    if not removed[i] and not join_all:
+                        kept.append(text)
+                        continue
                     parts = text.split()  # bytes are split at the same white space as in find_words
                     if removed[i]:
                         parts = compress(parts, ~gone[words.first[i] : words.first[i + 1]])

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Words whose counts one worker remembers; beyond it the memory starts afresh, results stay the same.
 REMEMBERED_WORDS = 500_000
+#: Longer words, such as whole texts without spaces, are counted each time, so the memory has a bounded size.
+REMEMBERED_LENGTH = 40
 SPACE_MARK = "▁"
 
 
@@ -43,6 +45,8 @@ class PieceCounter(dict):
         self.update(self.whole)
 
     def __missing__(self, word: str) -> int:
+        if len(word) > REMEMBERED_LENGTH:
+            return len(self.model.encode(word))
         if len(self) > REMEMBERED_WORDS + len(self.whole):
             self.clear()
             self.update(self.whole)

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from citysift.llm import (
     components,
     decontamination,
@@ -23,6 +22,7 @@ from citysift.llm import (
     packing,
     quality_rules,
     sharding,
+    stages,
     substring_dedup,
     token_counts,
     words,
@@ -94,6 +94,23 @@ def test_token_counts_equal_the_library(spark, docs, texts):
     assert {i: r.n_tokens for i, r in got.items()} == {i: len(library.encode(t or "")) for i, t in texts.items()}
 
 
+def test_tokenizer_workers_remember_short_words_only():
+    from citysift.llm import byte_bpe
+
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/piece_bpe_32k.model", "rb") as f:
+        counter = token_counts.PieceCounter(f.read())
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as f:
+        ids = byte_bpe.WordIds(f.read())
+    before = len(counter), len(ids)
+    for i in range(50):
+        text = f"x{i} " + passage(i, 200).replace(" ", "")  # whole texts without spaces
+        assert counter.count(text) == len(counter.model.encode(text))
+        assert ids.ids(text) == np.array(ids.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert max(map(len, [*(set(counter) - set(counter.whole)), *ids])) <= 40
+    assert (len(counter), len(ids)) <= (before[0] + 50, before[1] + 50)
+
+
 def test_packing_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
@@ -142,6 +159,8 @@ def test_repeated_passages(spark, docs, texts):
     got = by_id(substring_dedup.remove_repeats(docs))
     assert {i: (r.n_words, r.n_removed, r.text) for i, r in got.items()} == expected
     assert expected[3][1] == 120 and expected[6][1] == 70
+    kept = by_id(substring_dedup.remove_repeats(docs, join_all=False))
+    assert {i: r.text for i, r in kept.items()} == {i: e[2] if e[1] else texts[i] or "" for i, e in expected.items()}
 
 
 def test_similar_texts_are_linked(spark, docs):
@@ -157,7 +176,7 @@ def test_one_document_of_each_group_of_copies_stays(spark):
     # Made-up rows: one landed twice, one whose doc_id a copy shares, and copies without a doc_id.
     rows = [(1, a), (1, a), (2, a + " end"), (2, b), (None, c), (None, c), (None, c + " end"), (3, d), (None, d), (4, None), (4, None)]
     docs = spark.createDataFrame([(i, t, "x", "y", 0) for i, t in rows], "doc_id int, text string, lang string, source string, n_chars long")
-    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    left = [(r.doc_id, r.text) for r in stages.drop_near_copies(spark, docs, "").collect()]
     without_id = [t for i, t in left if i is None]
     assert len(without_id) == 1 and without_id[0] in (c, c + " end")
     assert sorted((x for x in left if x[0]), key=repr) == sorted([(1, a), (2, b), (3, d), (4, None), (4, None)], key=repr)
@@ -209,10 +228,10 @@ def test_language_stage_with_and_without_labels(spark):
     rows = [(i, t, k, "s", 0) for i, (k, t) in enumerate(said)]
     rows += [(200, " ".join(t for _, t in said[:4]), None, "s", 0), (201, "12 34", None, "s", 0), (202, None, None, "s", 0)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, n_chars long")
-    left = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    left = {r.doc_id for r in stages.keep_known_languages(spark, docs, "").collect()}
     assert left == set(range(120))
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    left = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()}
+    left = {r.doc_id for r in stages.keep_known_languages(spark, unlabelled, "").collect()}
     assert left == {*range(120), 200}
 
 
