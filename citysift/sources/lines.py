@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citysift.functions import CITY_FIELDS, REGION_FIELDS, field, lower_key, parse_int32, split_fields
+from citysift.functions import CITY_FIELDS, REGION_FIELDS, field, lower_key, parse_int32, split_fields, without_final_cr
 
 # Fewest tokens of a complete city line and of a usable region line.
 CITY_MIN_FIELDS = 7
@@ -72,6 +72,32 @@ def valid_cities(lines: DataFrame, header: bool = True) -> DataFrame:
     return city_records(lines, header).filter(is_valid_city())
 
 
+def coordinate(token: str, limit: int) -> Column:
+    """A coordinate token as a number of degrees, or null.
+
+    Takes an optional sign, ASCII digits and optionally a point and digits, within
+    ``limit`` of 0; a final carriage return is ignored.
+    """
+    text = without_final_cr(token)
+    degrees = F.when(text.rlike(r"\A[+-]?[0-9]+([.][0-9]+)?\z"), text.cast("double"))
+    return F.when(F.abs(degrees) <= limit, degrees + F.lit(0.0))  # -0 becomes 0
+
+
+def city_places(lines: DataFrame, header: bool = True, any_population: bool = False) -> DataFrame:
+    """One row per place: city, latitude and longitude as numbers, population.
+
+    The population is the greatest one of the place's valid lines, or 0 if that is
+    negative.  With ``any_population`` lines count whatever their population, and
+    there is no such column.
+    """
+    lines = city_records(lines, header).where(is_complete() if any_population else is_valid_city())
+    places = lines.select("city", coordinate("latitude", 90).alias("latitude"), coordinate("longitude", 180).alias("longitude"), "population")
+    places = places.where("latitude is not null and longitude is not null").groupBy("city", "latitude", "longitude")
+    if any_population:
+        return places.agg(F.lit(1).alias("_")).drop("_")
+    return places.agg(F.greatest(F.max("population"), F.lit(0)).alias("population"))
+
+
 def region_records(lines: DataFrame) -> DataFrame:
     """Region lookup lines split into country, region and region_name.
 
