@@ -1,10 +1,12 @@
-"""Intermediate tables that several steps of an operator read."""
+"""Batch sizes for tables of whole texts, and intermediate tables that several steps of an operator read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from citysift.session import fresh_work_dir
+from citysift.session import stored
+
+__all__ = ["stored", "use_text_batches"]
 
 #: Rows that Spark hands to a Python worker at a time, and bytes of a Parquet row group while it is written.
 TEXT_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "parquet.block.size": str(16 * 2**20)}
@@ -18,16 +20,3 @@ def use_text_batches(spark: SparkSession) -> None:
     """
     for key, value in TEXT_BATCHES.items():
         spark.conf.set(key, value)
-
-
-def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """Writes a table to a new folder under the shared checkpoint folder and reads it back.
-
-    What was computed is not computed again, also after executors are lost.
-    Unlike checkpoint files, Parquet keeps narrow tables small.  The folder stays
-    for as long as results may be read from it; the cluster's retention of its
-    checkpoint folder ends it.
-    """
-    path = fresh_work_dir(table.sparkSession, purpose)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)

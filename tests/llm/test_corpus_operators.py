@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from citysift.llm import (
-    components,
     decontamination,
     html_extraction,
     language_id,
@@ -27,6 +26,7 @@ from citysift.llm import (
     token_counts,
     words,
 )
+from citysift.operators.graph import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, hits string, n_words string, score string"
@@ -184,7 +184,7 @@ def test_one_document_of_each_group_of_copies_stays(spark):
 
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (7, 7), (1, None)], "a bigint, b bigint")
-    got = {r.node: r.component for r in components.connected_components(links).collect()}
+    got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {i: 0 for i in range(21)} | {40: 40, 50: 40}
 
 
