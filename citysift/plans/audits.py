@@ -4,7 +4,8 @@
 * re-delivery corrections: populations a later delivery of a file changed;
 * region name changes: lookup keys given more than one name over time;
 * late deliveries: how many lines of each population bin they brought;
-* missing region codes: codes of cities that the lookup lacks.
+* missing region codes: codes of cities that the lookup lacks;
+* delivery overlap: how many cities each two deliveries share.
 
 All of them reduce the lines with partial aggregates and only window or join
 the much smaller per-delivery or per-key tables.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from citysift.functions import bin_lower_bound, check_steps, log_bin
 from citysift.operators import broadcast_if_bounded, sort_bins
 from citysift.plans.sql_common import CITY_RECORDS_CTE, REGION_RECORDS_CTE, bin_sql, lower_bound_sql
+from citysift.session import stored
 from citysift.sources import city_lines, city_records, is_complete, region_lines, usable_regions, valid_cities
 
 # Date folder of a landed file path: incoming/<yyyy-mm-dd>/<name>.
@@ -210,3 +212,43 @@ SELECT country, region, n_lines,
 FROM used
 WHERE NOT EXISTS (SELECT 1 FROM region_lookup r WHERE r.country_key = used.country AND r.region = used.region)
 """
+
+
+def delivery_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """How many cities each two deliveries share, to spot files whose content landed before under another name.
+
+    A delivery's cities are the distinct (city, latitude, longitude) of its valid
+    lines.  Columns: first_file, first_arrived_at, second_file, second_arrived_at,
+    n_first, n_second (the cities of each) and n_shared; pairs without a common
+    city have no row.
+
+    Cities that occur in the same deliveries are counted together before any pairs
+    are made, so what costs is the number of different sets of deliveries.
+    """
+    lines = valid_cities(city_lines(spark, tables))
+    delivery = F.struct("arrived_at", "file_name")  # in the order in which pairs are named
+    sets = lines.groupBy("city", "latitude", "longitude").agg(F.sort_array(F.collect_set(delivery)).alias("deliveries"))
+    sets = stored(sets.groupBy("deliveries").agg(F.count("*").alias("n")), "delivery-sets")
+    sizes = sets.select("n", F.explode("deliveries").alias("d")).groupBy("d").agg(F.sum("n").alias("size"))
+    first = sets.where("size(deliveries) > 1").select("n", "deliveries", F.posexplode("deliveries").alias("at", "first"))
+    later = F.explode(F.slice("deliveries", F.col("at") + 2, F.size("deliveries")))
+    shared = first.select("n", "first", later.alias("second")).groupBy("first", "second").agg(F.sum("n").alias("n_shared"))
+    sizes = broadcast_if_bounded(sizes)
+    named = shared.join(sizes.select(F.col("d").alias("first"), F.col("size").alias("n_first")), "first")
+    named = named.join(sizes.select(F.col("d").alias("second"), F.col("size").alias("n_second")), "second")
+    return named.select(
+        *[F.col(f"{side}.{c}").alias(f"{side}_{n}") for side in ("first", "second") for c, n in (("file_name", "file"), ("arrived_at", "arrived_at"))],
+        "n_first", "n_second", "n_shared",
+    )
+
+
+DELIVERY_OVERLAP_SQL = f"""
+WITH {CITY_RECORDS_CTE}, c AS (SELECT DISTINCT file_name, arrived_at, city, latitude, longitude FROM valid_cities),
+n AS (SELECT file_name, arrived_at, count(*) AS n FROM c GROUP BY ALL)
+SELECT a.file_name AS first_file, a.arrived_at AS first_arrived_at, b.file_name AS second_file, b.arrived_at AS second_arrived_at,
+       any_value(x.n) AS n_first, any_value(y.n) AS n_second, count(*) AS n_shared
+FROM c a JOIN c b USING (city, latitude, longitude)
+JOIN n x ON x.file_name = a.file_name AND x.arrived_at = a.arrived_at
+JOIN n y ON y.file_name = b.file_name AND y.arrived_at = b.arrived_at
+WHERE (a.arrived_at, a.file_name) < (b.arrived_at, b.file_name) GROUP BY 1, 2, 3, 4
+"""

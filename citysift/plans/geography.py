@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysift.operators.geo import close_cubes, in_cubes, locate, near_pairs, nearest_greater, totals_within
+from citysift.operators.geo import (
+    FINEST,
+    chord_km,
+    chord_squared,
+    close_cubes,
+    cube,
+    distance_km,
+    in_cubes,
+    locate,
+    near_pairs,
+    nearest_greater,
+    side_km,
+    totals_within,
+    with_neighbours,
+)
 from citysift.operators.graph import connected_components
 from citysift.plans.sql_common import CITY_RECORDS_CTE
 from citysift.session import stored
@@ -80,6 +94,73 @@ def settlement_clusters(spark: SparkSession, tables: str, link_km: float = 5) ->
     )
 
 
+def similar_city_names(spark: SparkSession, tables: str, max_edits: int = 1, radius_km: float = 25) -> DataFrame:
+    """Pairs of places close together whose names differ in at most ``max_edits`` characters.
+
+    Such places are probably one city entered twice.  Columns: city, latitude,
+    longitude and other_city, other_latitude, other_longitude (the lesser place
+    first), edits and distance_km.  All lines with coordinates count, whatever
+    their population.
+
+    Names that differ in k characters become equal when up to k characters are
+    left out of each, so places are matched by what remains and by their cube.
+    """
+    if isinstance(max_edits, bool) or not isinstance(max_edits, int) or max_edits < 0:
+        raise ValueError(f"max_edits must be an integer of at least 0, got {max_edits!r}")
+    radius_km = _check_positive("radius_km", radius_km)
+    places = locate(city_places(city_lines(spark, tables), any_population=True))
+    level = max((n for n in range(FINEST + 1) if side_km(n) >= chord_km(radius_km)), default=0)
+    names = places.select("city").distinct().withColumn("rest", F.col("city"))
+    for _ in range(max_edits):
+        shorter = F.transform(
+            F.sequence(F.lit(1), F.greatest(F.char_length("rest"), F.lit(1))),
+            lambda i: F.concat(F.substring("rest", F.lit(1), i - 1), F.substring("rest", i + 1, F.char_length("rest"))),
+        )
+        names = names.select("city", F.explode(F.array_append(shorter, F.col("rest"))).alias("rest")).distinct()
+    names = stored(names.select("city", F.xxhash64("rest").alias("rest")), "shortened-names")
+    here = stored(places.select("id", "city", cube(level).alias("cube")), "places-in-cubes")
+    around = with_neighbours(here, "cube", level, "near").select("id", "city", F.col("near").alias("cube"))
+    a = here.join(names, "city").select(F.col("id").alias("a"), "cube", "rest")
+    b = around.join(names, "city").select(F.col("id").alias("b"), "cube", "rest")
+    pairs = stored(a.join(b, ["cube", "rest"]).where("a < b").select("a", "b").distinct(), "similar-names")
+    first, second = places.alias("p"), places.alias("q")
+    met = pairs.join(first, F.col("a") == F.col("p.id")).join(second, F.col("b") == F.col("q.id"))
+    met = met.where(chord_squared("p", "q") <= chord_km(radius_km) ** 2)
+    found = met.select(
+        *[F.struct(*[f"{t}.{c}" for c in PLACE[:3]]).alias(t) for t in "pq"],
+        F.levenshtein("p.city", "q.city").alias("edits"), distance_km("p", "q").alias("distance_km"),
+    ).where(F.col("edits") <= max_edits)
+    lesser, greater = F.least("p", "q"), F.greatest("p", "q")
+    return found.select(
+        *[lesser[c].alias(c) for c in PLACE[:3]], *[greater[c].alias(f"other_{c}") for c in PLACE[:3]], "edits", "distance_km"
+    )
+
+
+def city_map_tiles(spark: SparkSession, tables: str, max_zoom: int = 8) -> DataFrame:
+    """A zoomable population map: places, people and the most populous place for each tile with any.
+
+    Zoom z has tiles of 180 / 2^z degrees.  Columns: zoom, x (from 180 degrees west,
+    eastwards), y (from the north pole, southwards), n_places, population, label
+    (of equally populous places, the first name).  The lines are read for the
+    deepest zoom only; every other tile is added up from its four quarters.
+    """
+    if isinstance(max_zoom, bool) or not isinstance(max_zoom, int) or not 0 <= max_zoom <= 22:
+        raise ValueError(f"max_zoom must be an integer from 0 to 22, got {max_zoom!r}")
+    side = 180 / 2**max_zoom
+    x = F.floor((F.when(F.col("longitude") == 180, -180).otherwise(F.col("longitude")) + 180) / side)
+    y = F.least(F.floor((90 - F.col("latitude")) / side), F.lit(2**max_zoom - 1))
+    label = F.min(F.struct((-F.col("population")).alias("p"), F.col("city").alias("name")))
+    tiles = city_places(city_lines(spark, tables)).groupBy(x.cast("int").alias("x"), y.cast("int").alias("y")).agg(
+        F.count("*").alias("n_places"), F.sum("population").alias("population"), label.alias("label")
+    )
+    deepest = stored(tiles, "map-tiles")
+    zooms = F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom")
+    up = deepest.select("*", zooms).withColumns({c: F.expr(f"shiftright({c}, {max_zoom} - zoom)") for c in "xy"})
+    return up.groupBy("zoom", "x", "y").agg(
+        F.sum("n_places").alias("n_places"), F.sum("population").alias("population"), F.min("label")["name"].alias("label")
+    )
+
+
 PLACES_CTE = CITY_RECORDS_CTE + """, coordinates AS (
   SELECT *, regexp_replace(latitude, '\\r$', '') AS la, regexp_replace(longitude, '\\r$', '') AS lo FROM valid_cities
 ), degrees AS (
@@ -108,3 +189,19 @@ WITH {PLACES_CTE}
 SELECT city, latitude, longitude, population, min(km) FILTER (WHERE population2 > population) AS distance_km
 FROM distances GROUP BY ALL
 """
+
+CITY_MAP_TILES_SQL = f"""
+WITH {PLACES_CTE.split(", distances AS")[0]}, zooms AS (SELECT CAST(range AS INTEGER) AS zoom, 180 / pow(2, range) AS side FROM range(0, 9))
+SELECT zoom, CAST(floor((CASE WHEN longitude = 180 THEN 0 ELSE longitude + 180 END) / side) AS INTEGER) AS x,
+       CAST(least(floor((90 - latitude) / side), pow(2, zoom) - 1) AS INTEGER) AS y,
+       count(*) AS n_places, CAST(sum(population) AS BIGINT) AS population,
+       first(city ORDER BY population DESC, city) AS label
+FROM places, zooms GROUP BY 1, 2, 3
+"""
+
+SIMILAR_CITY_NAMES_SQL = f"""
+WITH {PLACES_CTE.replace("FROM valid_cities", "FROM city_records WHERE byte_offset <> 0 AND n_tokens >= 7")}
+SELECT city, latitude, longitude, city2 AS other_city, latitude2 AS other_latitude, longitude2 AS other_longitude,
+       CAST(levenshtein(city, city2) AS INTEGER) AS edits, km AS distance_km
+FROM distances WHERE km <= 25 AND (city, latitude, longitude) < (city2, latitude2, longitude2) AND edits <= 1
+"""

@@ -16,6 +16,8 @@ table with one row per split.  No file is ever gathered into one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,20 +65,30 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], last_id: int =
     )
 
 
+def _full_names(spark: SparkSession, path: str) -> list[str]:
+    """The full name of a file or folder, or those of all that a pattern matches, as lines report them."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    matched = [found.getPath() for found in fs.globStatus(target) or []] if any(c in path for c in "*?[{") else [target]
+    return [re.sub("^file:/+", "file:/", fs.makeQualified(found).toUri().toString()) for found in matched]
+
+
 def union_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of several text files in list order: source_index, byte_offset, value.
 
     Every listed file is read, the first included; a file listed twice
     appears under both positions, and duplicate or empty lines are kept.  A
-    file's last line stays its own row even without a final line break.
+    file's last line stays its own row even without a final line break.  A folder
+    or pattern stands for all its files.
+
+    All files are read in one scan, however many are listed, and their lines are
+    joined to the list.
     """
     if not paths:
         raise ValueError("paths must list at least one file")
-    parts = [
-        read_landed_text(spark, path).select(F.lit(i).alias("source_index"), "byte_offset", "value")
-        for i, path in enumerate(paths)
-    ]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return merged
+    named = [(i, name) for i, path in enumerate(paths) for name in _full_names(spark, path)]
+    listed = broadcast_if_bounded(spark.createDataFrame(named, "source_index int, _name string"))
+    lines = read_landed_text(spark, list(dict.fromkeys(paths)))
+    # A line belongs to its file and to the folder that holds it, either of which may be listed.
+    names = F.explode(F.array("file_name", F.regexp_replace("file_name", "/[^/]*$", ""))).alias("_name")
+    return lines.select("byte_offset", "value", names).join(listed, "_name").select("source_index", "byte_offset", "value")

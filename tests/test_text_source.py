@@ -69,6 +69,26 @@ def test_union_of_text_files_keeps_line_boundaries(spark, tmp_path):
     assert rows == [(0, 0, "a"), (0, 2, "b"), (1, 0, "b"), (1, 2, "c"), (2, 0, "a"), (2, 2, "b")]
 
 
+def test_union_of_many_files_is_one_scan(spark, tmp_path):
+    from citysift.sources import union_text_files
+
+    folder = tmp_path / "words of é%"
+    folder.mkdir()
+    for i in range(30):
+        (folder / f"{i:02} ?.txt").write_text(f"w{i}\n\n", encoding="utf-8")
+    listed = [str(folder / f"{i:02} ?.txt").replace("?", "[?]") for i in (7, 3, 7)] + [str(folder)]
+    merged = union_text_files(spark, listed)
+    rows = sorted(tuple(r) for r in merged.collect())
+    assert rows[:6] == [(0, 0, "w7"), (0, 3, ""), (1, 0, "w3"), (1, 3, ""), (2, 0, "w7"), (2, 3, "")]
+    assert sorted(v for i, _, v in rows if i == 3) == sorted([*[f"w{i}" for i in range(30)], *[""] * 30])
+    longer = union_text_files(spark, listed * 20)
+
+    def scans(df) -> int:
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    assert scans(longer) == scans(merged)
+
+
 def test_later_landings_get_later_ids(spark, tmp_path):
     (tmp_path / "a.csv").write_text("one\ntwo\n", encoding="utf-8")
     first = [r["line_id"] for r in read_landed_text(spark, str(tmp_path / "a.csv")).collect()]
