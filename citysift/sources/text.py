@@ -65,12 +65,13 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], last_id: int =
     )
 
 
-def _full_names(spark: SparkSession, path: str) -> list[str]:
-    """The full name of a file or folder, or those of all that a pattern matches, as lines report them."""
+def _found_paths(spark: SparkSession, path: str) -> dict[str, str]:
+    """The file or folder, or all that a pattern matches: the names that lines report, and the paths to read."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     matched = [found.getPath() for found in fs.globStatus(target) or []] if any(c in path for c in "*?[{") else [target]
-    return [re.sub("^file:/+", "file:/", fs.makeQualified(found).toUri().toString()) for found in matched]
+    full = [fs.makeQualified(found) for found in matched]
+    return {re.sub("^file:/+", "file:/", found.toUri().toString()): found.toString() for found in full}
 
 
 def union_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -86,9 +87,12 @@ def union_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     if not paths:
         raise ValueError("paths must list at least one file")
-    named = [(i, name) for i, path in enumerate(paths) for name in _full_names(spark, path)]
+    found = [_found_paths(spark, path) for path in paths]
+    named = [(i, name) for i, names in enumerate(found) for name in names]
     listed = broadcast_if_bounded(spark.createDataFrame(named, "source_index int, _name string"))
-    lines = read_landed_text(spark, list(dict.fromkeys(paths)))
+    every = {name: path for names in found for name, path in names.items()}
+    # A file whose folder is listed too is read with the folder.
+    lines = read_landed_text(spark, [path for name, path in every.items() if name.rpartition("/")[0] not in every])
     # A line belongs to its file and to the folder that holds it, either of which may be listed.
     names = F.explode(F.array("file_name", F.regexp_replace("file_name", "/[^/]*$", ""))).alias("_name")
     return lines.select("byte_offset", "value", names).join(listed, "_name").select("source_index", "byte_offset", "value")

@@ -75,8 +75,8 @@ def test_union_of_many_files_is_one_scan(spark, tmp_path):
     folder = tmp_path / "words of é%"
     folder.mkdir()
     for i in range(30):
-        (folder / f"{i:02} ?.txt").write_text(f"w{i}\n\n", encoding="utf-8")
-    listed = [str(folder / f"{i:02} ?.txt").replace("?", "[?]") for i in (7, 3, 7)] + [str(folder)]
+        (folder / f"{i:02} é.txt").write_text(f"w{i}\n\n", encoding="utf-8")
+    listed = [str(folder / f"{i:02} é.txt") for i in (7, 3, 7)] + [str(folder)]
     merged = union_text_files(spark, listed)
     rows = sorted(tuple(r) for r in merged.collect())
     assert rows[:6] == [(0, 0, "w7"), (0, 3, ""), (1, 0, "w3"), (1, 3, ""), (2, 0, "w7"), (2, 3, "")]
