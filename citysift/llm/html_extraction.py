@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citysift.llm.words import text_slices
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|textarea|select|svg|math|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)([^'\">]*(?:(?:\"[^\"]*\"|'[^']*')[^'\">]*)*)>"
-    r"|<[!?/][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+_BEGIN = re.compile(r"<(?:!--|(/?)([a-z][^\s/>]*+)|[!?/])", re.IGNORECASE)
+#: The rest of a tag.  Quotes count after an equals sign only; no part of the pattern is tried twice.
+_REST = re.compile(r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>")
+#: Elements without blocks, which end at their end tag whatever stands between.
+_SKIPPED = {
+    name: re.compile(rf"</{name}\s*+>", re.IGNORECASE)
+    for name in "script style noscript template textarea select svg math iframe object title".split()
+}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -57,12 +58,39 @@ CONTENT_NAMES = frozenset("article content main post entry story".split())
 #: Blocks that hold others, with the elements whose start ends them; any new block ends other BREAKS.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th", "tr"), "th": ("td", "th", "tr")}
 
+#: Words of names like has-sidebar, which tell how a page is laid out and not what the element is.
+LAYOUT_WORDS = frozenset("has with no without layout".split())
+
 NEIGHBOURS, SIBLINGS, STRANGERS = 0.8, 0.8, 0.2
 
 
+def find_tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it is an end tag, name and attributes of each tag; comments and the like have no name.
+
+    Scripts and other elements without blocks are one tag with all they hold.
+    What is cut off inside a tag belongs to it, up to the end of the page.
+    """
+    at = 0
+    while begin := _BEGIN.search(page, at):
+        name, rest = (begin[2] or "").lower(), None
+        if begin[0] == "<!--":
+            at = page.find("-->", begin.end()) + 3
+            at = at if at > 2 else len(page)
+        elif name:
+            rest = _REST.match(page, begin.end())
+            at = rest.end() if rest else len(page)
+            if name in _SKIPPED and not begin[1]:
+                end = _SKIPPED[name].search(page, at)
+                at, name = end.end() if end else len(page), ""
+        else:
+            at = page.find(">", begin.end()) + 1 or len(page)
+        yield begin.start(), at, bool(begin[1]), name, rest[1] if rest else ""
+
+
 def name_cost(attributes: str) -> float:
     """Evidence from the class, id and role of an element."""
     names = [[w.lower() for w in _PART.findall(n)] for m in _NAMES.findall(attributes) for n in "".join(m).split()]
+    names = [n for n in names if LAYOUT_WORDS.isdisjoint(n)]
     if any(n and CONTENT_NAMES.issuperset(n) for n in names):
         names = [n for n in names if len(n) == 1 or CONTENT_NAMES.issuperset(n)]
     return max((NAME_COSTS[w] for n in names for w in n if w in NAME_COSTS), key=abs, default=0.0)
@@ -77,7 +105,7 @@ def page_blocks(page: str) -> list[tuple[str, float, int]]:
     # Of each open container: element, cost, number, the part of the cost that boilerplate names have,
     # and the open blocks with such names in it.
     containers: list[list] = [["", 0.0, 0, 0.0, []]]
-    seen: set[str] = set()
+    seen_main = False
     opened = done = 0
 
     def close_block() -> None:
@@ -92,46 +120,42 @@ def page_blocks(page: str) -> list[tuple[str, float, int]]:
         parts.clear()
         linked = 0
 
-    for tag in _MARKUP.finditer(page):
-        if tag.start() > done:
-            text = page[done : tag.start()]
+    for start, end, closing, name, attributes in find_tags(page):
+        if start > done:
+            text = page[done:start]
             parts.append(text)
             linked += len(text) if in_link else 0
-        done = tag.end()
-        name = tag[3]
-        if name is None:
-            continue
-        name = name.lower()
+        done = end
         if name == "a":
-            in_link = not tag[2]
+            in_link = not closing
         elif name == "br":
             parts.append(" ")
         elif name in BREAKS or name in CONTAINERS:
             close_block()
             inner = containers[-1][4]
-            if tag[2]:
+            if closing:
                 at = next((i for i, (x, _) in enumerate(inner) if x == name), len(inner))
             else:
                 at = next((i for i, (x, _) in enumerate(inner) if name in ENDED_BY.get(x, (name,))), len(inner))
             del inner[at:]
-            if name in CONTAINERS and not tag[2]:
-                if name in ("article", "main") and name not in seen:
-                    # What holds the page's first article is no boilerplate, whatever its name says of the layout.
-                    seen.add(name)
+            if name in CONTAINERS and not closing:
+                if name == "main" and not seen_main:
+                    # What holds the page's main element is no boilerplate, whatever its name says.
+                    seen_main = True
                     for container in containers:
                         container[3] = 0.0
                 cost = containers[-1][1] + ELEMENT_COSTS.get(name, 0.0)
                 named = containers[-1][3] + sum(c for _, c in inner)
-                if tag[4]:
-                    own = name_cost(tag[4]) if name not in ("html", "body") else 0.0
+                if attributes:
+                    own = name_cost(attributes) if name not in ("html", "body") else 0.0
                     cost, named = cost + min(own, 0.0), named + max(own, 0.0)
-                    if _HIDDEN.search(tag[4]):
+                    if _HIDDEN.search(attributes):
                         cost += 9.0
                 opened += 1
                 containers.append([name, cost, opened, named, []])
-            elif name in BREAKS and not tag[2]:
+            elif name in BREAKS and not closing:
                 # A heading or cell named header is one of the content, so only clear names count.
-                if name != "hr" and tag[4] and (own := name_cost(tag[4])) > NAME_COSTS["header"]:
+                if name != "hr" and attributes and (own := name_cost(attributes)) > NAME_COSTS["header"]:
                     inner.append((name, own))
             elif name in CONTAINERS:
                 at = next((i for i in range(len(containers) - 1, 0, -1) if containers[i][0] == name), None)
@@ -174,23 +198,34 @@ def minimum_cut(costs: list[float], edges: dict[tuple[int, int], float]) -> list
             room[a][b] = abs(costs[i])
             room[b].setdefault(a, 0.0)
         while True:
-            came, queue = {source: source}, deque([source])
-            while queue and sink not in came:
+            # Levels by distance from the source, then all flow that moves from level to level.
+            came, queue = {source: 0}, deque([source])
+            while queue:
                 a = queue.popleft()
                 for b, free in room[a].items():
                     if free > 1e-12 and b not in came:
-                        came[b] = a
+                        came[b] = came[a] + 1
                         queue.append(b)
             if sink not in came:
                 break
-            path, b = [], sink
-            while b != source:
-                path.append((came[b], b))
-                b = came[b]
-            flow = min(room[a][b] for a, b in path)
-            for a, b in path:
-                room[a][b] -= flow
-                room[b][a] = room[b].get(a, 0.0) + flow
+            ahead = {a: iter([b for b in room[a] if came.get(b) == level + 1]) for a, level in came.items()}
+            path = [source]
+            while path:
+                a = path[-1]
+                if a == sink:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(room[a][b] for a, b in steps)
+                    for a, b in steps:
+                        room[a][b] -= flow
+                        room[b][a] = room[b].get(a, 0.0) + flow
+                    full = next(i for i, (a, b) in enumerate(steps) if room[a][b] <= 1e-12)
+                    del path[full + 1 :]
+                    continue
+                b = next((b for b in ahead[a] if room[a][b] > 1e-12), None)
+                if b is None:
+                    path.pop()
+                else:
+                    path.append(b)
         for i in rest:
             label[i] = i in came
     return [bool(x) for x in label]

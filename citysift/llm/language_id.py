@@ -8,11 +8,11 @@ switches between languages, and their mean is the text's prediction.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,9 +26,13 @@ TRAINING_ROWS, LEAST_ROWS = 800, 20
 #: Training chains join runs of this many words from different texts, so that languages change within them.
 RUN, RUNS = 16, 4
 STEPS, RATE = 40, 0.3
+#: Characters that one text gives to the training sample at most.
+TRAINING_CHARS = 20_000
+#: Words of more bytes, most of them beyond ASCII, are text without spaces and cut into units of UNIT characters.
+LONG_WORD, UNIT = 48, 4
 #: Words that forward-backward takes one by one; longer texts are a chain of such segments.
 SEGMENT = 32
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 class Chain:
@@ -40,6 +44,24 @@ class Chain:
         self.change = np.zeros((len(languages), len(languages)))
 
 
+def language_words(texts: pa.Array) -> Words:
+    """Words of texts in any script; text without spaces comes in short units."""
+    words = find_words(texts, NOT_ALPHANUMERIC, lower=True)
+    beyond = np.concatenate([[0], np.cumsum(words.data >= 0x80)])
+    length = words.ends - words.starts
+    long = np.flatnonzero((length > LONG_WORD) & (2 * (beyond[words.ends] - beyond[words.starts]) > length))
+    if not len(long):
+        return words
+    number, cuts = np.ones(len(length), np.int64), []
+    for i in long:
+        letters = np.flatnonzero((words.data[words.starts[i] : words.ends[i]] & 0xC0) != 0x80)[::UNIT]
+        cuts.append(letters[1:] + words.starts[i])
+        number[i] = len(letters)
+    cuts = np.concatenate(cuts)
+    starts, ends = np.sort(np.concatenate([words.starts, cuts])), np.sort(np.concatenate([words.ends, cuts]))
+    return Words(words.data, starts, ends, np.concatenate([[0], np.cumsum(number)])[words.first])
+
+
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of distinct words: (feature numbers, index of each distinct word's first one, distinct word of each word)."""
     powers, inverses = _power_tables(_BYTE_BASE, len(words.data) + 1)
@@ -130,16 +152,24 @@ def word_languages(local: np.ndarray, change: np.ndarray, first: np.ndarray) ->
 def fit(texts: list[str], labels: list[str]) -> Chain:
     """Fits the weights to texts in known languages by gradient ascent on the chains' likelihood."""
     model = Chain(sorted(set(labels)))
-    words = find_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC, lower=True)
+    order = np.argsort(np.array(labels, object), kind="stable") if labels else []
+    words = language_words(pa.array([texts[i] for i in order], pa.string()))
     k = len(model.languages)
-    runs = [np.arange(a, b - RUN + 1, RUN) for a, b in zip(words.first, words.first[1:])]
-    owner = np.repeat(np.arange(len(texts)), [len(r) for r in runs])
-    if k < 2 or len(owner) < RUNS:
+    # All texts of a language are one row of words, so that short ones make up runs too.
+    language = np.array([model.languages.index(labels[i]) for i in order], np.int64)[words.text_of]
+    runs, owner = [], []
+    for i in range(k):
+        own = np.flatnonzero(language == i)
+        if len(own):
+            own = np.resize(own, max(len(own), RUN))
+            runs.append(own[: len(own) // RUN * RUN].reshape(-1, RUN))
+            owner += [i] * len(runs[-1])
+    if k < 2 or not owner:
         return model
     features, first, word_of = word_features(words)
-    order = np.random.RandomState(0).permutation(len(owner))[: len(owner) // RUNS * RUNS]
-    at = (np.concatenate(runs)[order][:, None] + np.arange(RUN)).reshape(-1, RUN * RUNS)
-    truth = np.array([model.languages.index(x) for x in labels])[owner[order]]
+    order = np.resize(np.random.RandomState(0).permutation(len(owner)), -(-len(owner) // RUNS) * RUNS)
+    at = np.concatenate(runs)[order].reshape(-1, RUN * RUNS)
+    truth = np.array(owner)[order]
     truth = np.eye(k)[np.repeat(truth, RUN).reshape(at.shape)]
     pairs = np.einsum("cti,ctj->ij", truth[:, :-1], truth[:, 1:])
     sizes = np.diff(np.append(first, len(features)))
@@ -173,7 +203,9 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Chain:
     many pass the bound on the hash, so tasks do not each send all their texts to
     be sorted, however many tasks there are.
     """
-    known = labelled.where("lang is not null and text is not null").select("text", "lang", "doc_id")
+    known = labelled.where("lang is not null and text is not null").select(
+        F.substring("text", 1, TRAINING_CHARS).alias("text"), "lang", "doc_id"
+    )
     sizes = known.groupBy("lang").agg(F.count("*").alias("_size"))
     share = max(LEAST_ROWS, rows // max(sizes.count(), 1))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40))
@@ -197,7 +229,7 @@ def predict_language(docs: DataFrame, model: Chain) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole):
-                words = find_words(batch.column("text"), NOT_ALPHANUMERIC, lower=True)
+                words = language_words(batch.column("text"))
                 languages, scores = ["und"] * len(batch), np.zeros(len(batch))
                 if len(words.starts) and model.languages:
                     features, first, word_of = word_features(words)

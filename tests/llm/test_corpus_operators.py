@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -205,6 +206,29 @@ def test_language_of_switching_texts():
     assert each.tolist() == [0] * 50 + [1] * 50
 
 
+def test_languages_without_spaces_or_long_texts():
+    draw = random.Random(2)
+
+    def text(letters: str, n: int, gap: str) -> str:
+        return gap.join("".join(draw.choices(letters, k=3)) for _ in range(n))
+
+    kinds = {"zh": ("的一是不了人我在有他这为之大来以个中上们", 60, ""), "en": ("etaoinshr", 5, " "), "fr": ("éeaèûçvjqu", 60, " ")}
+    texts = [(lang, text(*kind)) for lang, kind in kinds.items() for _ in range(60)]
+    model = language_id.fit([t for _, t in texts[::2]], [lang for lang, _ in texts[::2]])
+    words = language_id.language_words(pa.array([t for _, t in texts]))
+    local = language_id._potentials(model.weights, *language_id.word_features(words)[:2])[language_id.word_features(words)[2]]
+    each = language_id.word_languages(local, np.exp(model.change), words.first)
+    found = [model.languages[each[a:b].mean(axis=0).argmax()] for a, b in zip(words.first, words.first[1:])]
+    assert sum(a == lang for a, (lang, _) in zip(found, texts)) >= 0.97 * len(texts)
+
+
+def test_numbers_are_no_letters(spark):
+    model = language_id.fit(["ab cd", "éf ég"], ["en", "fr"])
+    odd = spark.createDataFrame([(i, t) for i, t in enumerate(["½", "²", "Ⅷ", "5", "_", "é"])], "doc_id bigint, text string")
+    got = {r.text: r.lang_pred for r in language_id.predict_language(odd, model).collect()}
+    assert [t for t, lang in got.items() if lang != "und"] == ["é"]
+
+
 def test_texts_without_letters_have_no_language(spark, docs, texts):
     model = language_id.fit([passage(1, 50), "sel sol " * 30], ["x", "y"])
     got = by_id(language_id.predict_language(docs, model))
@@ -282,7 +306,7 @@ PAGE = """<html><head><title>T</title></head><body><header>Site</header><nav><a
 def test_main_text_of_a_made_up_page(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<p")], "page_id bigint, html string")
     got = {r.page_id: r.text for r in html_extraction.extract_text(pages).collect()}
-    assert got == {1: "A & B\nFirst line goes on.\nSecond one.", 2: "", 3: "", 4: "<p"}
+    assert got == {1: "A & B\nFirst line goes on.\nSecond one.", 2: "", 3: "", 4: ""}
 
 
 @pytest.mark.parametrize(
@@ -293,6 +317,9 @@ def test_main_text_of_a_made_up_page(spark):
         ('<article><p>One.</p><p class="advert">Buy.</p><p>Two.</p></article>', "One.\nTwo."),
         ('<article><ul><li class="promo">Buy <p>more.</p><li>One.</ul><p>Two.</article>', "One.\nTwo."),
         ('<article><p>One.</p><div class="comments"><p>A reader.</p></div></article>', "One."),
+        ('<div class="related"><article><p>Read this.</p></article></div><article><p>One.</p></article>', "One."),
+        ("<article><p>One.</p></article><a href='x", "One."),
+        ('<article><p title="a > b">One.</p><p class=x">Two.</p></article>', "One.\nTwo."),
         ('<article><table><tr class="ad"><td>Buy.<td>More.<tr><td>One.</table></article>', "One."),
     ],
 )
@@ -300,6 +327,19 @@ def test_names_of_layout_and_of_blocks(page, text):
     assert html_extraction.main_text(page) == text
 
 
+def test_long_odd_pages_take_time_in_proportion():
+    begun = time.process_time()
+    for page in ("<a href='" * 110_000, "<a href='x> " * 80_000, '<p "' * 250_000, "<script" * 140_000, "<" * 1_000_000):
+        html_extraction.main_text(page)
+    names = ["related", "content", "x"]
+    page = "".join(f'<div class="{names[i % 3]}"><p>{"word " * (i % 37)}<a>{"link " * (i % 11)}</a></p></div>' for i in range(50_000))
+    html_extraction.main_text(page)
+    draw = random.Random(1)
+    costs = [draw.uniform(-1, 1) for _ in range(50_000)]
+    html_extraction.minimum_cut(costs, {(i, i + 1): 0.8 for i in range(len(costs) - 1)})
+    assert time.process_time() - begun < 60
+
+
 def test_minimum_cut_is_least():
     draw = random.Random(4)
     for _ in range(60):
