@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from citysift.llm.byte_bpe import word_ids
 from citysift.llm.words import text_slices
 from citysift.operators.sizing import broadcast_if_bounded
-from citysift.session import checkpoint_root
+from citysift.session import stored
 
 #: At most 1 / FINEST of a full sequence is padding.
 FINEST = 32
@@ -166,9 +166,13 @@ def pack_documents(
     ignored.  The pieces are written once to the shared checkpoint folder, so
     no text is encoded twice.
     """
-    checkpoint_root(docs.sparkSession)
-    pieces = tokenize_pieces(docs, tokenizer_file, capacity, end_id, keep_ids).checkpoint()
-    return pack_pieces(pieces, capacity)
+    pieces = tokenize_pieces(docs, tokenizer_file, capacity, end_id, keep_ids)
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    if not keep_ids:
+        return pack_pieces(pieces, capacity).drop("_piece")
+    # Places are found without the ids, which are far larger than the rest and so are moved once only.
+    places = pack_pieces(pieces.drop("ids"), capacity).select("_piece", "sequence_id", "offset")
+    return pieces.join(places, "_piece").drop("_piece")
 
 
 def packed_documents(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
