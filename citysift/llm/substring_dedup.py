@@ -21,25 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysift.llm.storage import stored
-from citysift.llm.words import Words, as_signed, covered_words, find_words, hash_windows, hash_words, mix, text_slices
-
-
-def window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window: its hash, its anchor (the smallest hash of a run inside it) and its first word's index."""
-    run = max(1, window * 2 // 5)
-    hashes = hash_words(words)
-    windows, at = hash_windows(hashes, words.first, window)
-    if not len(at):
-        return windows, windows, at
-    runs = np.zeros(len(hashes), np.uint64)
-    run_hashes, run_at = hash_windows(hashes, words.first, run)
-    runs[run_at] = run_hashes
-    # Minimum over the runs that start in the window's first window - run + 1 words, by doubling spans.
-    reach, span, low = window - run + 1, 1, runs
-    while span * 2 <= reach:
-        low = np.minimum(low[: len(low) - span], low[span:])
-        span *= 2
-    return windows, np.minimum(low[at], low[at + reach - span]), at
+from citysift.llm.words import as_signed, covered_words, find_words, hash_words, mix, text_slices, window_anchors
 
 
 def _anchors(window: int):
@@ -47,7 +29,7 @@ def _anchors(window: int):
         for whole in batches:
             for batch in text_slices(whole):
                 words = find_words(batch.column("text"))
-                _, anchors, at = window_anchors(words, window)
+                _, anchors, at = window_anchors(hash_words(words), words.first, window)
                 text = np.searchsorted(words.first, at, "right") - 1
                 new = np.ones(len(at), bool)
                 new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
@@ -63,7 +45,7 @@ def _windows(window: int):
         for whole in batches:
             for batch in text_slices(whole):
                 words = find_words(batch.column("text"))
-                windows, anchors, at = window_anchors(words, window)
+                windows, anchors, at = window_anchors(hash_words(words), words.first, window)
                 text = np.searchsorted(words.first, at, "right") - 1
                 shared = batch.column("anchors")
                 owner = np.repeat(np.arange(len(batch)), pc.list_value_length(shared).to_numpy(zero_copy_only=False))

@@ -131,6 +131,23 @@ def hash_windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.n
     return mix((sums[at + size] - sums[at]) * inverses[at]), at
 
 
+def window_anchors(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window: its hash, its anchor (the smallest hash of a run inside it) and its first word's index."""
+    run = max(1, window * 2 // 5)
+    windows, at = hash_windows(hashes, first, window)
+    if not len(at):
+        return windows, windows, at
+    runs = np.zeros(len(hashes), np.uint64)
+    run_hashes, run_at = hash_windows(hashes, first, run)
+    runs[run_at] = run_hashes
+    # Minimum over the runs that start in the window's first window - run + 1 words, by doubling spans.
+    reach, span, low = window - run + 1, 1, runs
+    while span * 2 <= reach:
+        low = np.minimum(low[: len(low) - span], low[span:])
+        span *= 2
+    return windows, np.minimum(low[at], low[at + reach - span]), at
+
+
 def as_signed(hashes: np.ndarray) -> pa.Array:
     """Unsigned hashes as the signed 64-bit numbers that Spark stores."""
     return pa.array(hashes.view(np.int64))

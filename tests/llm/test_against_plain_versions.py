@@ -8,6 +8,7 @@ from math import log, log10
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from citysift.llm import lm_scoring, quality_rules
 from tests.llm.test_corpus_operators import by_id, passage
@@ -71,45 +72,61 @@ def _tokens(text: str | None) -> list[bytes]:
     return [w.encode() for w in WORDS.findall(lower)] + [b""]
 
 
-def test_suffix_tree_scores(spark, docs):
-    training = {i: t for i, t in TEXTS.items() if i % 3}
-    counts = Counter(w for t in training.values() for w in _tokens(t))
+def test_suffix_tree_scores(spark):
+    """Made-up texts with copies, shared passages, one ambiguous continuation and runs that repeat within a text."""
+    shared = passage(3, 40)
+    extra = {
+        30: f"{passage(31, 5)} {shared} one", 31: f"{passage(32, 9)} {shared} two", 32: f"x {shared} one", 33: shared,
+        34: f"x {shared} new words", 35: TEXTS[21], 36: f"x {shared} one", 37: shared.upper(), 39: "a b c a b d " * 9,
+    }
+    texts, lengths = TEXTS | extra, (2, 5)
+    training = {i: _tokens(t) for i, t in texts.items() if i % 3}
+    counts = Counter(w for t in training.values() for w in t)
+    room = counts.total() + 0.5 * (len(counts) + 1)
     following = defaultdict(Counter)
-    for word, n in counts.items():
-        spelled = b" " + word + b" "
-        for i in range(1, len(spelled)):
-            for depth in range(min(i, lm_scoring.DEPTH) + 1):
-                following[spelled[i - depth : i]][spelled[i]] += n
-    kept = {b""}
-
-    def longest(context: bytes) -> bytes:
-        return next(context[i:] for i in range(len(context) + 1) if context[i:] in kept)
-
-    def probability(state: bytes, symbol: int) -> float:
-        shorter = probability(longest(state[1:]), symbol) if state else 1 / 256
-        seen = following[state]
-        return (seen[symbol] + lm_scoring.SMOOTHING * shorter) / (seen.total() + lm_scoring.SMOOTHING)
+    for tokens in training.values():
+        for i, token in enumerate(tokens):
+            for length in lengths:
+                if i >= length:
+                    following[tuple(tokens[i - length : i])][token] += 1
+    kept = set()
+
+    def probability(context: tuple, token: bytes) -> float:
+        """By the longest kept context that ends the given one."""
+        if not context:
+            return (counts[token] + 0.5) / room
+        less = max((n for n in lengths if n < len(context)), default=0)
+        shorter = probability(context[len(context) - less :], token)
+        if context not in kept:
+            return shorter
+        seen = following[context]
+        return (seen[token] + lm_scoring.SMOOTHING * shorter) / (seen.total() + lm_scoring.SMOOTHING)
 
     for context in sorted(following, key=len):
-        if context:
-            seen, state = following[context], longest(context[1:])
-            gain = sum(n * log(n / seen.total() / probability(state, s)) for s, n in seen.items())
-            if gain >= lm_scoring.LEAST_GAIN:
-                kept.add(context)
-    assert any(len(c) > 2 for c in kept) and len(kept) < len(following)
-
-    def score(word: bytes) -> tuple[float, float]:
-        share = (counts[word] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))
-        spelled, whole = b" " + word + b" ", 1.0
-        for i in range(1, len(spelled)):
-            whole *= probability(longest(spelled[max(i - lm_scoring.DEPTH, 0) : i]), spelled[i])
-        return log10(share), log10((1 - lm_scoring.TREE_SHARE) * share + lm_scoring.TREE_SHARE * whole)
-
-    rows = by_id(lm_scoring.score_texts(docs, docs.where("doc_id % 3 != 0")))
-    assert rows.keys() == TEXTS.keys()
-    for i, text in TEXTS.items():
+        seen, gain = following[context], 0.0
+        for token, n in seen.items():
+            p = probability(context, token)  # not kept yet, so the shorter one's
+            gain += n * log((n - 1 + lm_scoring.SMOOTHING * p) / (seen.total() - 1 + lm_scoring.SMOOTHING) / p)
+        if gain >= lm_scoring.LEAST_GAIN:
+            kept.add(context)
+    assert {len(c) for c in kept} == set(lengths) and len(kept) < len(following)
+
+    docs = spark.createDataFrame([*texts.items(), (33, shared)], "doc_id bigint, text string").repartition(4)
+    found = lm_scoring.score_texts(docs, F.col("doc_id") % 3 != 0, lengths)
+    assert found.count() == len(texts) + 1  # a row per row, also for the repeated one
+    rows = by_id(found)
+    for i, text in texts.items():
         tokens, row = _tokens(text), rows[i]
-        assert (row.n_tokens, row.n_known) == (len(tokens), sum(w in counts for w in tokens))
-        assert row.train_tokens == counts.total()
-        base, mixed = (sum(x) for x in zip(*map(score, tokens)))
-        assert (row.base_score, row.score) == (pytest.approx(base), pytest.approx(mixed))
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in counts for w in tokens), counts.total())
+        assert row.base_score == pytest.approx(sum(log10(probability((), w)) for w in tokens))
+        longest = [max((n for n in lengths if n <= at), default=0) for at in range(len(tokens))]
+        score = sum(log10(probability(tuple(tokens[at - n : at]), w)) for at, (n, w) in enumerate(zip(longest, tokens)))
+        assert row.score == pytest.approx(score), i
+
+
+def test_repeated_passages_score_higher(spark):
+    """Made-up documents: two equal ones and a third that holds their text stand out from a lone one."""
+    texts = {1: passage(1, 200), 2: passage(1, 200), 4: passage(2, 200), 5: None, 6: "new " + passage(1, 200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    gain = {i: r.score - r.base_score for i, r in by_id(lm_scoring.score_texts(docs, F.col("doc_id") < 5)).items()}
+    assert gain[4] == gain[5] == 0 and min(gain[1], gain[2], gain[6]) > 150

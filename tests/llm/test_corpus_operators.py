@@ -290,8 +290,8 @@ def test_toxic_texts_are_dropped(spark):
 
 
 def test_scores_add_up(spark, docs, texts):
-    training = spark.createDataFrame([("Ka lo",), ("ka",), (None,)], "text string")
-    got = by_id(lm_scoring.score_texts(docs.unionByName(docs.limit(0)), training))
+    training = spark.createDataFrame([(-1, "Ka lo"), (-2, "ka"), (-3, None)], "doc_id bigint, text string")
+    got = by_id(lm_scoring.score_texts(docs.unionByName(training, allowMissingColumns=True), F.col("doc_id") < 0).where("doc_id > 0"))
     assert (got[9].n_tokens, got[9].n_known, got[9].train_tokens) == (1, 1, 6)
     assert got[9].base_score == pytest.approx(np.log10(3.5 / (6 + 0.5 * 4)))
     assert all(r.n_tokens == len(WORDS.findall(texts[i] or "")) + 1 and r.score < 0 for i, r in got.items())
@@ -367,6 +367,6 @@ def test_empty_tables(spark, docs):
         ngram_join.link_similar(none),
         language_id.predict_language(none, language_id.fit([], [])),
         quality_rules.apply_rules(none, none.select("doc_id")),
-        lm_scoring.score_texts(none, none),
+        lm_scoring.score_texts(none, F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
