@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from citysift.session import stored
 
-__all__ = ["stored", "use_text_batches"]
+__all__ = ["stored", "stored_alone", "use_text_batches"]
+
+#: Whether Spark removes the shuffle files of a query when it ends, not some time later.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 #: Rows that Spark hands to a Python worker at a time, and bytes of a Parquet row group while it is written.
 TEXT_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "parquet.block.size": str(16 * 2**20)}
@@ -20,3 +23,20 @@ def use_text_batches(spark: SparkSession) -> None:
     """
     for key, value in TEXT_BATCHES.items():
         spark.conf.set(key, value)
+
+
+def stored_alone(table: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`stored`, and the shuffle files that the table came from are removed at once.
+
+    For operators of many steps, whose shuffles would otherwise fill the disks together.
+    """
+    conf = table.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return stored(table, purpose)
+    finally:
+        if before is None:
+            conf.unset(SHUFFLE_CLEANUP)
+        else:
+            conf.set(SHUFFLE_CLEANUP, before)
