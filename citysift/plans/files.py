@@ -12,27 +12,31 @@ from pyspark.sql import types as T
 from citysift.operators import rank_within_groups
 from citysift.operators.sizing import broadcast_if_bounded
 from citysift.session import fresh_work_dir
-from citysift.sinks import compact, read_table, refuse_existing, stored_bytes, write_single_text_file, write_table
-from citysift.sources import CITY_LINES, LINE_SCHEMA, city_lines, generate_words, word_lines
+from citysift.sinks import compact, read_table, refuse_existing, write_single_text_file, write_table
+from citysift.sources import LINE_SCHEMA, city_lines, generate_words, word_lines
 from citysift.sources.generators import DEFAULT_SYLLABLES
-from citysift.sources.landed import table_path
 
-# Size of a compacted file: large enough for few files, small enough for one task.
+# Size of a compacted file's rows in memory: large enough for few files, small enough for one task to sort.
 FILE_BYTES = 256 * 2**20
+# What a line takes in memory besides its text and its file's name.
+LINE_BYTES = 64
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 
 
 def compact_city_files(spark: SparkSession, tables: str, n: int | None = None, target: str | None = None) -> DataFrame:
     """Rewrites the landed city lines as ``n`` files and returns the rewritten table read back.
 
-    ``n`` defaults to one file per ``FILE_BYTES`` of the stored table, and at least 4.
+    ``n`` defaults to one file per ``FILE_BYTES`` of lines as they are in memory, and at
+    least 4.  Stored tables can be many times smaller, so their size tells little.
     ``target`` defaults to a fresh folder under the session's checkpoint
     folder; an existing target is refused and the source is never touched.
     """
     target = target or fresh_work_dir(spark, "compacted-city-lines")
+    lines = city_lines(spark, tables)
     if n is None:
-        n = max(4, ceil(stored_bytes(spark, table_path(tables, CITY_LINES)) / FILE_BYTES))
-    compact(city_lines(spark, tables), n, target)
+        size = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in ("value", "file_name")) + LINE_BYTES
+        n = max(4, ceil((lines.agg(F.sum(size.cast("long"))).first()[0] or 0) / FILE_BYTES))
+    compact(lines, n, target)
     return read_table(spark, target, schema=LINE_SCHEMA).select(*LINE_COLUMNS)
 
 

@@ -15,7 +15,6 @@ from citysift.sinks.files import (
     read_current,
     read_table,
     refuse_existing,
-    stored_bytes,
     touch,
     write_keyed_text,
     write_lines,
@@ -39,7 +38,6 @@ __all__ = [
     "read_current",
     "read_table",
     "refuse_existing",
-    "stored_bytes",
     "touch",
     "write_keyed_text",
     "write_lines",

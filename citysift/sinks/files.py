@@ -33,12 +33,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of all files below a folder."""
-    fs, jpath = _fs(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
-
-
 def refuse_existing(spark: SparkSession, path: str) -> None:
     if path_exists(spark, path):
         raise FileExistsError(f"target already exists: {path}")

@@ -104,6 +104,16 @@ def test_compaction_writes_n_files(spark, sf0001, tmp_path):
         files.compact_city_files(spark, sf0001, n=0)
 
 
+def test_compaction_sizes_files_by_their_rows(spark, tmp_path, monkeypatch):
+    # 6000 equal lines take a few bytes each as Parquet, and some 100 in memory.
+    rows = line_rows({"incoming/2025-04-01/a.csv": (dt.datetime(2025, 4, 1, tzinfo=UTC), ["aa,b,B,01,5,1.0,2.0"] * 6000)})
+    write_line_table(spark, str(tmp_path), "city_file_lines", rows)
+    monkeypatch.setattr(files, "FILE_BYTES", 60_000)
+    target = str(tmp_path / "compact")
+    assert files.compact_city_files(spark, str(tmp_path), target=target).count() == 6000
+    assert len(glob.glob(f"{target}/part-*.parquet")) == 11  # 6000 * (19 + 25 + 64) bytes
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "json", "csv", "orc"])
 def test_copy_round_trip(spark, sf0001, tmp_path, fmt):
     target = str(tmp_path / fmt)
