@@ -46,16 +46,17 @@ def chord_squared(a: str, b: str) -> Column:
     return reduce(Column.__add__, [F.pow(F.col(f"{a}.{axis}") - F.col(f"{b}.{axis}"), 2) for axis in "xyz"])
 
 
-def locate(places: DataFrame) -> DataFrame:
-    """Adds to ``places(latitude, longitude, ...)`` an id and the point (x, y, z) in km, and stores them."""
+def with_point(places: DataFrame) -> DataFrame:
+    """Adds to ``places(latitude, longitude, ...)`` the point (x, y, z) in km."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    points = places.withColumns(
-        {
-            "x": EARTH_KM * F.cos(lat) * F.cos(lon), "y": EARTH_KM * F.cos(lat) * F.sin(lon), "z": EARTH_KM * F.sin(lat),
-            "id": F.monotonically_increasing_id(),
-        }
+    return places.withColumns(
+        {"x": EARTH_KM * F.cos(lat) * F.cos(lon), "y": EARTH_KM * F.cos(lat) * F.sin(lon), "z": EARTH_KM * F.sin(lat)}
     )
-    return stored(points, "located-places")
+
+
+def locate(places: DataFrame) -> DataFrame:
+    """Adds to ``places(latitude, longitude, ...)`` an id and the point (x, y, z) in km, and stores them."""
+    return stored(with_point(places).withColumn("id", F.monotonically_increasing_id()), "located-places")
 
 
 def _packed(x: Column, y: Column, z: Column) -> Column:
@@ -72,6 +73,37 @@ def cube(level: int) -> Column:
     return _packed(*[F.floor((F.col(axis) + ROOT_KM / 2) / side_km(level)) for axis in "xyz"])
 
 
+def middle_cube(a: str, b: str, level: int) -> Column:
+    """Number of the cube that holds the point half-way between those of two aliased tables."""
+    return _packed(*[F.floor(((F.col(f"{a}.{n}") + F.col(f"{b}.{n}")) / 2 + ROOT_KM / 2) / side_km(level)) for n in "xyz"])
+
+
+def widest_level(km: float) -> int:
+    """The level with the smallest cubes that are at least ``km`` wide."""
+    return max((n for n in range(FINEST + 1) if side_km(n) >= km), default=0)
+
+
+def in_reach(points: DataFrame, level: int, km: float) -> DataFrame:
+    """The points once for each ``cube`` of the level that is at most ``km`` away along every axis.
+
+    Two points up to twice as far apart meet in the cube that holds the point half-way
+    between them.  While ``km`` is small beside the cubes, most points are in one only.
+    """
+    reach, side = km * (1 + 1e-9) + 1e-6, side_km(level)
+
+    def step(axis: str, shift: float) -> Column:
+        at = F.floor((F.col(axis) + (ROOT_KM / 2 + shift)) / side)
+        return F.greatest(F.lit(0).cast("bigint"), F.least(F.lit(2**level - 1).cast("bigint"), at))
+
+    found = points
+    for n in "xyz":
+        found = found.withColumn(f"_{n}", F.explode(F.sequence(step(n, -reach), step(n, reach))))
+    centre = F.sqrt(reduce(Column.__add__, [F.pow((F.col(f"_{n}") + 0.5) * side - ROOT_KM / 2, 2) for n in "xyz"]))
+    below = EARTH_KM - math.sqrt(max(EARTH_KM**2 - reach**2, 0))  # a straight line between two places runs that deep
+    near = found.where(F.abs(centre - EARTH_KM) <= side * 0.8661 + below)  # half a cube's diagonal
+    return near.withColumn("cube", _packed(*[F.col(f"_{n}") for n in "xyz"])).drop("_x", "_y", "_z")
+
+
 def with_neighbours(df: DataFrame, cube_: Column | str, level: int, name: str) -> DataFrame:
     """A row for each cube around ``cube_``, itself included, that the sphere's surface runs through."""
     around = df.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(26))))
@@ -93,7 +125,7 @@ def close_cubes(points: DataFrame, km: float) -> tuple[DataFrame, DataFrame]:
     of the two or too far apart.  ``points`` are located places.
     """
     chord = chord_km(km)
-    level = max((n for n in range(FINEST + 1) if side_km(n) >= chord), default=0)
+    level = widest_level(chord)
 
     def grid(level: int) -> DataFrame:
         return points.groupBy(cube(level).alias("cube")).agg(F.count("*").alias("n"))

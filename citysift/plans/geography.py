@@ -6,23 +6,25 @@ numbers.  Distances are great circles on a sphere of radius 6371 km.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysift.operators.geo import (
-    FINEST,
     chord_km,
     chord_squared,
     close_cubes,
-    cube,
     distance_km,
     in_cubes,
+    in_reach,
     locate,
+    middle_cube,
     near_pairs,
     nearest_greater,
-    side_km,
     totals_within,
-    with_neighbours,
+    widest_level,
+    with_point,
 )
 from citysift.operators.graph import connected_components
 from citysift.plans.sql_common import CITY_RECORDS_CTE
@@ -31,6 +33,8 @@ from citysift.sources import city_lines
 from citysift.sources.lines import city_places
 
 PLACE = ("city", "latitude", "longitude", "population")
+#: Lines whose places a task compares by name; their shortened names fit in its memory.
+LINES_PER_TASK = 50_000
 
 
 def _check_positive(name: str, value: float) -> float:
@@ -94,6 +98,15 @@ def settlement_clusters(spark: SparkSession, tables: str, link_km: float = 5) ->
     )
 
 
+def _shortened(name: Column) -> Column:
+    """The name without each of its characters in turn; an empty one stays empty."""
+    length = F.char_length(name)
+    return F.transform(
+        F.sequence(F.lit(1), F.greatest(length, F.lit(1))),
+        lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, length)),
+    )
+
+
 def similar_city_names(spark: SparkSession, tables: str, max_edits: int = 1, radius_km: float = 25) -> DataFrame:
     """Pairs of places close together whose names differ in at most ``max_edits`` characters.
 
@@ -103,36 +116,35 @@ def similar_city_names(spark: SparkSession, tables: str, max_edits: int = 1, rad
     their population.
 
     Names that differ in k characters become equal when up to k characters are
-    left out of each, so places are matched by what remains and by their cube.
+    left out of each.  Places are dealt to cubes, and matched there by what remains,
+    so that only whole places are moved.
     """
     if isinstance(max_edits, bool) or not isinstance(max_edits, int) or max_edits < 0:
         raise ValueError(f"max_edits must be an integer of at least 0, got {max_edits!r}")
     radius_km = _check_positive("radius_km", radius_km)
-    places = locate(city_places(city_lines(spark, tables), any_population=True))
-    level = max((n for n in range(FINEST + 1) if side_km(n) >= chord_km(radius_km)), default=0)
-    names = places.select("city").distinct().withColumn("rest", F.col("city"))
+    chord = chord_km(radius_km)
+    level = widest_level(2 * chord)
+    lines = city_lines(spark, tables)
+    parts = max(spark.sparkContext.defaultParallelism, ceil(lines.count() / LINES_PER_TASK))
+    dealt = in_reach(with_point(city_places(lines, any_population=True)), level, chord / 2).select("cube", *PLACE[:3])
+    rests = F.array("city")
     for _ in range(max_edits):
-        shorter = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.char_length("rest"), F.lit(1))),
-            lambda i: F.concat(F.substring("rest", F.lit(1), i - 1), F.substring("rest", i + 1, F.char_length("rest"))),
-        )
-        names = names.select("city", F.explode(F.array_append(shorter, F.col("rest"))).alias("rest")).distinct()
-    names = stored(names.select("city", F.xxhash64("rest").alias("rest")), "shortened-names")
-    here = stored(places.select("id", "city", cube(level).alias("cube")), "places-in-cubes")
-    around = with_neighbours(here, "cube", level, "near").select("id", "city", F.col("near").alias("cube"))
-    a = here.join(names, "city").select(F.col("id").alias("a"), "cube", "rest")
-    b = around.join(names, "city").select(F.col("id").alias("b"), "cube", "rest")
-    pairs = stored(a.join(b, ["cube", "rest"]).where("a < b").select("a", "b").distinct(), "similar-names")
-    first, second = places.alias("p"), places.alias("q")
-    met = pairs.join(first, F.col("a") == F.col("p.id")).join(second, F.col("b") == F.col("q.id"))
-    met = met.where(chord_squared("p", "q") <= chord_km(radius_km) ** 2)
-    found = met.select(
-        *[F.struct(*[f"{t}.{c}" for c in PLACE[:3]]).alias(t) for t in "pq"],
-        F.levenshtein("p.city", "q.city").alias("edits"), distance_km("p", "q").alias("distance_km"),
-    ).where(F.col("edits") <= max_edits)
-    lesser, greater = F.least("p", "q"), F.greatest("p", "q")
-    return found.select(
-        *[lesser[c].alias(c) for c in PLACE[:3]], *[greater[c].alias(f"other_{c}") for c in PLACE[:3]], "edits", "distance_km"
+        rests = F.array_distinct(F.flatten(F.transform(rests, lambda name: F.array_append(_shortened(name), name))))
+    place = F.struct(*PLACE[:3], *"xyz")
+    named = with_point(dealt.repartition(parts, "cube")).select("cube", place.alias("place"), F.explode(rests).alias("rest"))
+    # The cube is among the keys here and below, so the rows stay where they are.
+    groups = named.groupBy("cube", F.xxhash64("rest").alias("rest")).agg(F.collect_list("place").alias("places"))
+    pairs = groups.where(F.size("places") > 1).select("cube", "rest", "places", F.explode("places").alias("p"))
+    pairs = pairs.select("cube", "rest", "p", F.explode("places").alias("q"))
+    pairs = pairs.where((F.col("p") < F.col("q")) & (chord_squared("p", "q") <= chord**2))
+    # Two places may share several cubes, and equal names all that remains of them.
+    once = (middle_cube("p", "q", level) == F.col("cube")) & (
+        (F.col("p.city") != F.col("q.city")) | (F.xxhash64("p.city") == F.col("rest"))
+    )
+    pairs = pairs.where(once).withColumn("edits", F.levenshtein("p.city", "q.city")).where(F.col("edits") <= max_edits)
+    return pairs.drop("rest").distinct().select(
+        *[F.col(f"p.{c}").alias(c) for c in PLACE[:3]], *[F.col(f"q.{c}").alias(f"other_{c}") for c in PLACE[:3]],
+        "edits", distance_km("p", "q").alias("distance_km"),
     )
 
 

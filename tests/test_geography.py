@@ -81,6 +81,17 @@ def test_settlements(spark, tables, places, monkeypatch, link, pairs):
     assert {tuple(r) for r in geography.settlement_clusters(spark, tables, link).collect()} == expected
 
 
+def test_few_places_are_dealt_to_several_cubes(spark):
+    draw = random.Random(3)  # spread evenly over the sphere
+    rows = [(math.degrees(math.asin(draw.uniform(-1, 1))), draw.uniform(-180, 180)) for _ in range(2000)]
+    points = geo.with_point(spark.createDataFrame(rows, "latitude double, longitude double"))
+    for cubes, reach in ((50, 12.5), (20, 2.5)):
+        level = geo.widest_level(cubes)
+        dealt = geo.in_reach(points, level, reach)
+        assert 2000 <= dealt.count() <= 2000 * 1.05 * (1 + 2 * reach / geo.side_km(level)) ** 3
+        assert dealt.select("latitude", "longitude").distinct().count() == 2000
+
+
 def rounded(rows) -> list[tuple]:
     return sorted((tuple(round(v, 5) if isinstance(v, float) else v for v in r) for r in normalise(rows)), key=repr)
 
