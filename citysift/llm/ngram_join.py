@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from citysift.llm.storage import stored
 from citysift.llm.words import find_words, hash_windows, hash_words, text_slices
-from citysift.operators.graph import connected_components
+from citysift.operators.graph import connected_components, group_labels
 
 #: A pair of similarity 0.8 shares no band of 6 values among 32 with a probability of 0.00006.
 BANDS, ROWS = 32, 6
@@ -106,20 +106,6 @@ def likely_pairs(a: np.ndarray, b: np.ndarray, pairs: tuple[np.ndarray, np.ndarr
     return i, j
 
 
-def group_labels(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The least member of each member's group when i and j are linked."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[i], label[j])
-        new = label.copy()
-        np.minimum.at(new, i, low)
-        np.minimum.at(new, j, low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def in_blocks(members: DataFrame, group: str, node: str) -> DataFrame:
     """Deals the members of each group into pairs of blocks, so that any two members meet.
 

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from citysift.llm.ngram_join import group_labels
 from citysift.llm.storage import stored
 from citysift.llm.words import text_slices
-from citysift.operators.graph import connected_components
+from citysift.operators.graph import connected_components, group_labels
 
 #: Fingerprints are dealt into about this many tiles, of no fewer and no more than the numbers below.
 TILES, LEAST_TILE, MOST_TILE = 200, 4096, 250_000

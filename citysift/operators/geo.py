@@ -10,11 +10,15 @@ empty ones.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citysift.operators.graph import connected_components, group_labels
 from citysift.session import stored
 
 EARTH_KM = 6371.0
@@ -22,6 +26,8 @@ EARTH_KM = 6371.0
 ROOT_KM, FINEST = 16384.0, 21
 #: Cubes with at most this many pairs of places between them are compared place by place.
 PAIRS = 10_000
+#: Cubes with more places than this are halved before their places are compared.
+CROWD = 2_000
 #: Bits of a cube's number along each axis.
 BITS = 21
 
@@ -193,6 +199,61 @@ def totals_within(points: DataFrame, km: float, value: str) -> DataFrame:
     return found
 
 
+def _group_within(chord: float):
+    """Within each cube: names each point's group, those that links of at most ``chord`` connect, by one of its ids."""
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for members in batch.column("members"):
+                node, *axes = (column.to_numpy() for column in members.values.flatten())
+                label = np.zeros(len(node), np.int64)
+                if len(node) > 1:
+                    apart = sum((axis[:, None] - axis) ** 2 for axis in axes)
+                    label = group_labels(len(node), *np.nonzero(np.triu(apart <= chord**2, 1)))
+                ids.append(node)
+                labels.append(node[label])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, labels)], ["id", "label"])
+
+    return group
+
+
+def _crowd_links(points: DataFrame, km: float) -> DataFrame:
+    """Links (a, b) that connect all located points at most ``km`` apart, for crowded areas."""
+    whole, compared = close_cubes(points, km)
+    links = near_pairs(points, compared.where("cube <= other"), km).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    if not whole.isEmpty():  # all places of two such cubes are linked, so a link from each to one of the other will do
+        located = in_cubes(points, whole)
+        first = located.groupBy("level", F.col("cube").alias("other")).agg(F.min("id").alias("b"))
+        reached = whole.join(first, ["level", "other"]).select("level", "cube", "b")
+        links = links.unionByName(located.join(reached, ["level", "cube"]).select(F.col("id").alias("a"), "b"))
+    return links
+
+
+def close_groups(points: DataFrame, km: float) -> DataFrame:
+    """Groups of located ``points`` that chains of links of at most ``km`` connect: id, component.
+
+    Groups are found within large cubes first.  Only points on the border of two cubes
+    tell which of their groups are one, so that few links are left to follow.
+    """
+    chord = chord_km(km)
+    dealt = in_reach(points.select("id", *"xyz"), widest_level(4 * chord), chord / 2)
+    crowded = stored(dealt.groupBy("cube").count().where(F.col("count") > CROWD).select("cube"), "crowded-cubes")
+    any_crowded = not crowded.isEmpty()
+    calm = dealt.join(crowded, "cube", "left_anti") if any_crowded else dealt
+    members = calm.groupBy("cube").agg(F.collect_list(F.struct("id", *"xyz")).alias("members")).select("members")
+    labels = members.mapInArrow(_group_within(chord), "id bigint, label bigint")
+    if any_crowded:
+        inside = stored(dealt.join(crowded, "cube", "left_semi").drop("cube").distinct(), "crowded-places")
+        linked = connected_components(_crowd_links(inside, km))
+        labels = labels.unionByName(linked.select(F.col("node").alias("id"), F.col("component").alias("label")))
+        labels = labels.unionByName(inside.select("id", F.col("id").alias("label")))
+    labels = stored(labels.groupBy("id").agg(F.min("label").alias("label"), F.collect_set("label").alias("all")), "near-groups")
+    same = labels.where(F.size("all") > 1).select(F.col("label").alias("a"), F.explode("all").alias("b"))
+    joined = connected_components(same).withColumnRenamed("node", "label")
+    return labels.join(joined, "label", "left").select("id", F.coalesce("component", "label").alias("component"))
+
+
 def nearest_greater(points: DataFrame, value: str, columns: list[str]) -> DataFrame:
     """For each of the located ``points``: the closest one with a strictly greater ``value``.
 

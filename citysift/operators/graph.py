@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysift.session import stored
 
 
+def group_labels(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The least member of each member's group when i and j are linked."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[i], label[j])
+        new = label.copy()
+        np.minimum.at(new, i, low)
+        np.minimum.at(new, j, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of the graph with edges ``links(a, b)``, as (node, component).
 

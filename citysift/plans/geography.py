@@ -14,19 +14,16 @@ from pyspark.sql import functions as F
 from citysift.operators.geo import (
     chord_km,
     chord_squared,
-    close_cubes,
+    close_groups,
     distance_km,
-    in_cubes,
     in_reach,
     locate,
     middle_cube,
-    near_pairs,
     nearest_greater,
     totals_within,
     widest_level,
     with_point,
 )
-from citysift.operators.graph import connected_components
 from citysift.plans.sql_common import CITY_RECORDS_CTE
 from citysift.session import stored
 from citysift.sources import city_lines
@@ -78,17 +75,7 @@ def settlement_clusters(spark: SparkSession, tables: str, link_km: float = 5) ->
     """
     link_km = _check_positive("link_km", link_km)
     places = locate(city_places(city_lines(spark, tables)))
-    whole, compared = close_cubes(places, link_km)
-    links = near_pairs(places, compared.where("cube <= other"), link_km).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    if not whole.isEmpty():  # all places of two such cubes are linked, so a link from each to one of the other will do
-        located = in_cubes(places, whole)
-        first = located.groupBy("level", F.col("cube").alias("other")).agg(F.min("id").alias("b"))
-        reached = whole.join(first, ["level", "other"]).select("level", "cube", "b")
-        links = links.unionByName(located.join(reached, ["level", "cube"]).select(F.col("id").alias("a"), "b"))
-    components = connected_components(links).withColumnRenamed("node", "id")
-    members = stored(
-        places.select("id", *PLACE).join(components, "id", "left").withColumn("component", F.coalesce("component", "id")), "settlements"
-    )
+    members = stored(places.select("id", *PLACE).join(close_groups(places, link_km), "id"), "settlements")
     main = F.min(F.struct(-F.col("population"), "city", "latitude", "longitude"))
     settlements = members.groupBy("component").agg(
         main.alias("main"), F.count("*").alias("n_places"), F.sum("population").alias("total_population")

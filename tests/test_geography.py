@@ -81,6 +81,20 @@ def test_settlements(spark, tables, places, monkeypatch, link, pairs):
     assert {tuple(r) for r in geography.settlement_clusters(spark, tables, link).collect()} == expected
 
 
+def test_crowded_areas_are_grouped_like_others(spark, tables, places, monkeypatch):
+    points = geo.locate(spark.createDataFrame([p[:3] for p in places], "city string, latitude double, longitude double"))
+
+    def groups() -> set[frozenset]:
+        found: dict[int, set] = {}
+        for r in geo.close_groups(points, 6).collect():
+            found.setdefault(r["component"], set()).add(r["id"])
+        return {frozenset(g) for g in found.values()}
+
+    whole = groups()
+    monkeypatch.setattr(geo, "CROWD", 5)
+    assert groups() == whole and len(whole) < len(places)
+
+
 def test_few_places_are_dealt_to_several_cubes(spark):
     draw = random.Random(3)  # spread evenly over the sphere
     rows = [(math.degrees(math.asin(draw.uniform(-1, 1))), draw.uniform(-180, 180)) for _ in range(2000)]
