@@ -259,31 +259,34 @@ def nearest_greater(points: DataFrame, value: str, columns: list[str]) -> DataFr
 
     Returns id, distance_km and ``nearest``, a struct of the ``columns`` of that
     point; points of the greatest value have no row.  The search starts among
-    small cubes and goes on with ever larger ones, for those points only that
-    found none as near as a cube is wide.  Those are far apart, as each is the
-    greatest around, so every step compares about as many pairs as the one before.
+    small cubes and their surroundings, a quarter of a cube wide, and goes on with
+    ever larger ones for those points only that found none so near.  Each of these
+    is the greatest around, so they are few, and only greater ones are looked at.
     """
-    top = points.agg(F.max(value).alias("top"), F.count("*").alias("n")).first()
-    area = 4 * math.pi * EARTH_KM**2 / max(top["n"], 1)
-    level = min(FINEST, max(0, math.ceil(math.log2(ROOT_KM / math.sqrt(area)))))
+    top = points.agg(F.max(value).alias("top"), F.min(value).alias("least"), F.count("*").alias("n")).first()
+    apart = math.sqrt(4 * math.pi * EARTH_KM**2 / max(top["n"], 1))
+    level, least = widest_level(4 * apart), top["least"]
     keep = ["id", "latitude", "longitude", "x", "y", "z", value]
     searching = points.where(F.col(value) < F.lit(top["top"])).select(*keep)
     done = []
     while True:
-        a = with_neighbours(searching.select(*keep), cube(level), level, "cube").alias("a")
-        b = points.withColumn("cube", cube(level)).alias("b")
+        reach = side_km(level) / 4
+        a = searching.withColumn("cube", cube(level)).alias("a")
+        b = in_reach(points.where(F.col(value) > F.lit(least)).select("id", *"xyz", value), level, reach).alias("b")
         pairs = a.join(b, (F.col("a.cube") == F.col("b.cube")) & (F.col(f"b.{value}") > F.col(f"a.{value}")), "left")
         # Numbers only, so that Spark aggregates by hash; what else is known of the nearest is joined at the end.
-        best = pairs.groupBy(*[f"a.{c}" for c in keep]).agg(
+        # With the cube among them, the rows of a point are together already.
+        best = pairs.groupBy("a.cube", *[f"a.{c}" for c in keep]).agg(
             F.min(chord_squared("a", "b")).alias("chord"), F.min_by("b.id", chord_squared("a", "b")).alias("nearest")
         )
-        best = stored(best, "nearest-greater")
-        near = F.coalesce(F.col("chord") <= side_km(level) ** 2, F.lit(False)) if level else F.lit(True)
-        done.append(best.where(near))
-        searching = best.where(~near)
-        if searching.isEmpty():
+        best = stored(best.drop("cube"), "nearest-greater")
+        near = F.coalesce(F.col("chord") <= reach**2, F.lit(False)) if level else F.lit(True)
+        done.append(best.where(near).select("id", "latitude", "longitude", "nearest"))
+        searching = best.where(~near).select(*keep)
+        least = searching.agg(F.min(value)).first()[0]
+        if least is None:
             break
-        level -= 1
+        level = max(0, level - 2)
     a, b = reduce(DataFrame.unionByName, done).alias("a"), points.alias("b")
     return a.join(b, F.col("a.nearest") == F.col("b.id")).select(
         "a.id", distance_km("a", "b").alias("distance_km"), F.struct(*[f"b.{c}" for c in columns]).alias("nearest")
