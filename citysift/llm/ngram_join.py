@@ -241,6 +241,20 @@ def possible(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.where("shiftrightunsigned(_bits, _slot % 64) % 2 <> 0").select(*texts.columns)
 
 
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """The bands of ``signed(node, signature)`` that another text has too: node, band, key.
+
+    Every text has BANDS rows here, which Spark's size estimate does not see.  So
+    the join asks for a shuffle; it would else broadcast them for being small.
+    """
+    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
+    keyed = signed.select("node", band.alias("band"), "signature").select(
+        "node", "band", F.xxhash64("band", F.substring("signature", F.col("band") * ROWS + 1, F.lit(ROWS))).alias("key")
+    )
+    meeting = keyed.groupBy("key").count().where("count > 1").select("key")
+    return keyed.hint("merge").join(meeting, "key")
+
+
 def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """Links the texts of ``docs(doc_id, text)`` whose sets of ``size``-word shingles are similar.
 
@@ -261,12 +275,7 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> Data
     signed = stored(signed.groupBy("node").agg(F.first("signature").alias("signature")), "signatures")
     nodes = stored(nodes, "distinct-texts")
 
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    keyed = signed.select("node", band.alias("band"), "signature").select(
-        "node", "band", F.xxhash64("band", F.substring("signature", F.col("band") * ROWS + 1, F.lit(ROWS))).alias("key")
-    )
-    meeting = keyed.groupBy("key").count().where("count > 1").select("key")
-    members = in_blocks(keyed.join(meeting, "key"), "key", "node").join(signed, "node")
+    members = in_blocks(shared_bands(signed), "key", "node").join(signed, "node")
     groups = members.groupBy("band", "key", "_low", "_high").agg(
         F.collect_list(F.struct("node", "signature", "_block")).alias("members")
     )

@@ -370,3 +370,14 @@ def test_empty_tables(spark, docs):
         lm_scoring.score_texts(none, F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_bands_of_all_texts_are_not_broadcast(spark, tmp_path):
+    rows = [(i, bytes([i % 3]) * ngram_join.VALUES) for i in range(5)] + [(9, bytes(range(ngram_join.VALUES)))]
+    spark.createDataFrame(rows, "node bigint, signature binary").write.parquet(f"{tmp_path}/signed")
+    shared = ngram_join.shared_bands(spark.read.parquet(f"{tmp_path}/signed"))
+    members = ngram_join.in_blocks(shared, "key", "node")
+    assert {(r.node, r.band) for r in members.collect()} == {(n, b) for n in (0, 1, 3, 4) for b in range(ngram_join.BANDS)}
+    # Few bytes on disk are 32 rows a text here; both joins that read them must shuffle.
+    joins = [line for line in shared._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
