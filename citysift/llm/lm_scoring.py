@@ -7,9 +7,8 @@ each occurrence is predicted from the others, so that what was seen once proves
 nothing.  A kept context's counts are smoothed with the shorter one's
 probabilities, and the longest kept context gives a token's probability.
 
-The tree is a table and grows with the corpus.  Most long contexts occur only
-once, so a first pass finds those that may recur, by the smallest hash of a few
-words inside them (the anchor), which is the same wherever a context occurs.
+The tree is a table and grows with the corpus.  It is built from short contexts to
+long ones, and only contexts that different tokens follow are extended.
 """
 
 from __future__ import annotations
@@ -19,17 +18,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysift.llm.language_id import held_out
+from citysift.llm.ngram_join import possible
 from citysift.llm.storage import stored_alone
-from citysift.llm.words import as_signed, find_words, hash_windows, hash_words, mix, text_slices, window_anchors
-from citysift.operators.sizing import broadcast_if_bounded
+from citysift.llm.words import as_signed, find_words, hash_windows, hash_words, mix, text_slices
 
 #: Words in the contexts that may become states.
-LENGTHS = (16, 32)
+LENGTHS = (1, 2, 4, 8, 16, 32)
+#: Up to this length, contexts are read from the texts again for each step; those of longer ones are stored.
+SHORT = 4
 #: Least gain in log likelihood (nats) over the shorter context; more than SMOOTHING.
 LEAST_GAIN = 5.0
 #: Weight of the shorter context's distribution in a context's own, in tokens.
@@ -50,55 +50,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([as_signed(hashes), pa.array(counts)], ["word", "n"])
 
 
-def _context_anchors(length: int):
-    """Anchors of each text's contexts, with a bound of how often one of these contexts occurs in training texts."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in text_slices(whole, size=COUNTED_BYTES):
-                words = find_words(batch.column("text"), lower=True)
-                contexts, anchors, at = window_anchors(hash_words(words), words.first, length)
-                text = np.searchsorted(words.first, at, "right") - 1
-                key = batch.column("key").to_numpy()[text]
-                _, same = np.unique(contexts, return_inverse=True)
-                times = np.bincount(same, batch.column("n").to_numpy()[text])[same].astype(np.int64)
-                # Copies in the slice share their key, so a group of copies leaves as one text.
-                _, first, pair = np.unique(anchors ^ mix(key.view(np.uint64)), return_index=True, return_inverse=True)
-                most = np.zeros(len(first), np.int64)
-                np.maximum.at(most, pair, times)
-                order = np.argsort(first)  # rows of a text side by side, which Parquet stores in less space
-                first = first[order]
-                yield pa.RecordBatch.from_arrays(
-                    [as_signed(anchors[first]), pa.array(key[first]), pa.array(most[order])], ["anchor", "key", "n"]
-                )
-
-    return find
-
-
 def _followed_contexts(lengths: Sequence[int]):
-    """Each token after a context with a listed anchor, and the hashes of its contexts."""
+    """Each token that has a context of the least length before it, and the hashes of its contexts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole):
                 words = find_words(batch.column("text"), lower=True)
                 hashes = hash_words(words)
-                _, anchors, at = window_anchors(hashes, words.first, lengths[0])
-                text = np.searchsorted(words.first, at, "right") - 1
-                shared = batch.column("anchors")
-                owner = np.repeat(np.arange(len(batch)), pc.list_value_length(shared).to_numpy(zero_copy_only=False))
-                # An anchor counts for the text it was listed for, so both go into one number.
-                salt = mix(np.arange(len(batch), dtype=np.uint64))
-                listed = shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ salt[owner]
-                keep = np.isin(anchors ^ salt[text], listed)
-                text, end = text[keep], at[keep] + lengths[0]
+                _, at = hash_windows(hashes, words.first, lengths[0])
+                text, end = np.searchsorted(words.first, at, "right") - 1, at + lengths[0]
                 follows = np.where(end < words.first[text + 1], np.append(hashes, np.uint64(END))[end], np.uint64(END))
                 columns = [batch.column("key").take(pa.array(text)), batch.column("n").take(pa.array(text)), as_signed(follows)]
                 for length in lengths:
                     windows, starts = hash_windows(hashes, words.first, length)
-                    contexts, known = np.zeros(len(hashes) + 1, np.uint64), np.zeros(len(hashes) + 1, bool)
-                    contexts[starts + length], known[starts + length] = windows, True
-                    columns.append(pa.array(contexts[end].view(np.int64), mask=~known[end]))
+                    place = np.searchsorted(at, starts + length - lengths[0])
+                    contexts, known = np.zeros(len(at), np.uint64), np.zeros(len(at), bool)
+                    contexts[place], known[place] = windows, True
+                    columns.append(pa.array(contexts.view(np.int64), mask=~known))
                 yield pa.RecordBatch.from_arrays(columns, _names(lengths))
 
     return find
@@ -108,38 +77,51 @@ def _names(lengths: Sequence[int]) -> list[str]:
     return ["key", "n", "token", *(f"context_{length}" for length in lengths)]
 
 
-def recurring_contexts(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Tokens of ``texts(key, text, n)`` after contexts that may occur twice in training texts.
+def followed_contexts(texts: DataFrame, lengths: Sequence[int], level: int) -> DataFrame:
+    """Tokens of ``texts(key, text, n)`` after contexts of ``lengths[level]`` words: key, n, token, context_<length>...
 
-    ``key`` identifies a text and ``n`` is 1 for training texts, else 0.  Equal
-    texts give their tokens once, with the number of them that are for training.
+    A token stands for itself after the next shorter context.
     """
-    anchors = stored_alone(
-        texts.mapInArrow(_context_anchors(lengths[0]), "anchor bigint, key bigint, n bigint"), "context-anchors"
-    )
-    # Written first, so that the join can split an anchor that very many texts have.
-    shared = stored_alone(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    listed = anchors.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    distinct = texts.groupBy("key").agg(F.first("text").alias("text"), F.sum("n").alias("n"))
     schema = ", ".join(f"{name} bigint" for name in _names(lengths))
-    return stored_alone(distinct.join(listed, "key").mapInArrow(_followed_contexts(lengths), schema), "contexts")
+    token = F.col("token")
+    for length in lengths[:level]:
+        token = F.xxhash64(f"context_{length}", token)
+    found = texts.mapInArrow(_followed_contexts(lengths), schema).where(f"context_{lengths[level]} is not null")
+    return found.withColumn("token", token)
 
 
-def context_gains(tokens: DataFrame, frequencies: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """What the tree adds to the log10 probability of each text: key, gain.
+def _possible(tokens: DataFrame, context: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``tokens`` whose context may be among the wanted ones; most others need no shuffle then."""
+    found = possible(tokens.withColumnRenamed(context, "node"), wanted.select(F.col("context").alias("node")))
+    return found.withColumnRenamed("node", context)
 
-    ``tokens`` are those of :func:`recurring_contexts`, ``frequencies(token, p)``
-    the probabilities of tokens under the empty context.
+
+def context_gains(texts: DataFrame, frequencies: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """What the tree adds to the log10 probability of each text of ``texts(key, text, n)``: key, gain.
+
+    ``key`` identifies a text and ``n`` is how many copies of it are for training.
+    ``frequencies(token, p)`` are the probabilities of tokens under the empty context.
 
     Contexts are extended only where different tokens follow.  Where one does
     alone, a longer context cannot gain more than SMOOTHING over it.
     """
-    gains = []
+    gains, branches, narrowed = [], None, False
     followed = F.xxhash64("context", "token")
     for i, length in enumerate(lengths):
-        longer = [f"context_{n}" for n in lengths[i + 1 :]]
-        tokens = tokens.withColumnRenamed(f"context_{length}", "context").where("context is not null")
-        counts = tokens.where("n > 0").groupBy("context", "token").agg(F.sum("n").alias("n"))
+        own_context, shorter = f"context_{length}", f"context_{lengths[i - 1]}"
+        if not narrowed:
+            # Nearly every token has a short context that branches, so the texts take less space than a table of them.
+            narrowed = i > 0 and length > SHORT
+            tokens = followed_contexts(texts, lengths if narrowed else lengths[: i + 1], i)
+            if i:
+                tokens = _possible(tokens, shorter, branches)
+        if narrowed:
+            longer = [f"context_{n}" for n in lengths[i:]]
+            tokens = tokens.join(branches.select(F.col("context").alias(shorter)), shorter, "left_semi")
+            tokens = stored_alone(tokens.select("key", "n", "token", *longer), "contexts")
+        tokens = tokens.where(F.col(own_context).isNotNull())
+        here = tokens.select("key", "n", "token", F.col(own_context).alias("context"))
+        counts = here.where("n > 0").groupBy("context", "token").agg(F.sum("n").alias("n"))
         counts = stored_alone(counts.join(frequencies, "token"), "followed-contexts")
         others = F.col("n") - 1 + SMOOTHING * F.col("p")
         states = counts.groupBy("context").agg(
@@ -151,17 +133,24 @@ def context_gains(tokens: DataFrame, frequencies: DataFrame, lengths: Sequence[i
         kept = states.where("kept").select("context", "total")
         own = (F.col("n") + SMOOTHING * F.col("p")) / (F.col("total") + SMOOTHING)
         better = counts.join(kept, "context").select(followed.alias("followed"), F.log10(own / F.col("p")).alias("gain"))
-        gains.append(tokens.select("key", followed.alias("followed")).join(better, "followed").select("key", "gain"))
+        here = _possible(here, "context", kept).select("key", "n", "context", followed.alias("followed"))
+        level = here.join(better, "followed").select("key", "gain")
         # What training texts hold was seen after its context; other texts may have something new there.
-        new = tokens.where("n = 0").select("key", "context", followed.alias("followed")).join(better, "followed", "left_anti")
-        gains.append(new.join(kept, "context").select("key", F.log10(SMOOTHING / (F.col("total") + SMOOTHING)).alias("gain")))
-        if longer:
+        new = here.where("n = 0").join(better, "followed", "left_anti")
+        level = level.unionByName(
+            new.join(kept, "context").select("key", F.log10(SMOOTHING / (F.col("total") + SMOOTHING)).alias("gain"))
+        )
+        gains.append(stored_alone(level.groupBy("key").agg(F.sum("gain").alias("gain")), "gains"))
+        if i + 1 < len(lengths):
             # From here on, a token stands for itself after this context.
-            branches = broadcast_if_bounded(states.where("branches").select("context", "total", "kept"))
+            branches = states.where("branches")
+            if branches.isEmpty():
+                break
             p = F.when(F.col("kept"), own).otherwise(F.col("p"))
             frequencies = counts.join(branches, "context").select(followed.alias("token"), p.alias("p"))
-            tokens = tokens.join(branches, "context", "left_semi").select("key", "n", followed.alias("token"), *longer)
-    return stored_alone(reduce(DataFrame.unionByName, gains).groupBy("key").agg(F.sum("gain").alias("gain")), "gains")
+            if narrowed:
+                tokens = tokens.withColumn("token", F.xxhash64(own_context, "token"))
+    return reduce(DataFrame.unionByName, gains).groupBy("key").agg(F.sum("gain").alias("gain"))
 
 
 def token_frequencies(texts: DataFrame, vocabulary: DataFrame, room: float) -> DataFrame:
@@ -237,7 +226,8 @@ def score_texts(docs: DataFrame, training: Column, lengths: Sequence[int] = LENG
     room = total + 0.5 * (distinct + 1)
     base = token_frequencies(texts, vocabulary, room)
     frequencies = vocabulary.select(F.col("word").alias("token"), ((F.col("n") + 0.5) / room).alias("p"))
-    gains = context_gains(recurring_contexts(texts.drop("doc_id"), lengths), frequencies, lengths)
+    distinct = texts.groupBy("key").agg(F.first("text").alias("text"), F.sum("n").alias("n"))
+    gains = context_gains(stored_alone(distinct, "distinct-texts"), frequencies, lengths)
     scores = base.join(gains, "key", "left")
     return texts.select("doc_id", "key").join(scores, "key").select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",

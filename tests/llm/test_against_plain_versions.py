@@ -72,6 +72,45 @@ def _tokens(text: str | None) -> list[bytes]:
     return [w.encode() for w in WORDS.findall(lower)] + [b""]
 
 
+class PlainTree:
+    """A suffix tree learned from lists of tokens, context by context."""
+
+    def __init__(self, training: list[list[bytes]], lengths: tuple[int, ...]):
+        self.lengths, self.kept, self.following = lengths, set(), defaultdict(Counter)
+        self.counts = Counter(w for t in training for w in t)
+        self.room = self.counts.total() + 0.5 * (len(self.counts) + 1)
+        for tokens in training:
+            for i, token in enumerate(tokens):
+                for length in lengths:
+                    if i >= length:
+                        self.following[tuple(tokens[i - length : i])][token] += 1
+        for context in sorted(self.following, key=len):
+            seen, gain = self.following[context], 0.0
+            for token, n in seen.items():
+                p = self.probability(context, token)  # not kept yet, so the shorter one's
+                gain += n * log((n - 1 + lm_scoring.SMOOTHING * p) / (seen.total() - 1 + lm_scoring.SMOOTHING) / p)
+            if gain >= lm_scoring.LEAST_GAIN:
+                self.kept.add(context)
+
+    def probability(self, context: tuple, token: bytes) -> float:
+        """By the longest kept context that ends the given one."""
+        if not context:
+            return (self.counts[token] + 0.5) / self.room
+        less = max((n for n in self.lengths if n < len(context)), default=0)
+        shorter = self.probability(context[len(context) - less :], token)
+        if context not in self.kept:
+            return shorter
+        seen = self.following[context]
+        return (seen[token] + lm_scoring.SMOOTHING * shorter) / (seen.total() + lm_scoring.SMOOTHING)
+
+    def base_score(self, tokens: list[bytes]) -> float:
+        return sum(log10(self.probability((), w)) for w in tokens)
+
+    def score(self, tokens: list[bytes]) -> float:
+        longest = [max((n for n in self.lengths if n <= at), default=0) for at in range(len(tokens))]
+        return sum(log10(self.probability(tuple(tokens[at - n : at]), w)) for at, (n, w) in enumerate(zip(longest, tokens)))
+
+
 def test_suffix_tree_scores(spark):
     """Made-up texts with copies, shared passages, one ambiguous continuation and runs that repeat within a text."""
     shared = passage(3, 40)
@@ -80,36 +119,9 @@ def test_suffix_tree_scores(spark):
         34: f"x {shared} new words", 35: TEXTS[21], 36: f"x {shared} one", 37: shared.upper(), 39: "a b c a b d " * 9,
     }
     texts, lengths = TEXTS | extra, (2, 5)
-    training = {i: _tokens(t) for i, t in texts.items() if i % 3}
-    counts = Counter(w for t in training.values() for w in t)
-    room = counts.total() + 0.5 * (len(counts) + 1)
-    following = defaultdict(Counter)
-    for tokens in training.values():
-        for i, token in enumerate(tokens):
-            for length in lengths:
-                if i >= length:
-                    following[tuple(tokens[i - length : i])][token] += 1
-    kept = set()
-
-    def probability(context: tuple, token: bytes) -> float:
-        """By the longest kept context that ends the given one."""
-        if not context:
-            return (counts[token] + 0.5) / room
-        less = max((n for n in lengths if n < len(context)), default=0)
-        shorter = probability(context[len(context) - less :], token)
-        if context not in kept:
-            return shorter
-        seen = following[context]
-        return (seen[token] + lm_scoring.SMOOTHING * shorter) / (seen.total() + lm_scoring.SMOOTHING)
-
-    for context in sorted(following, key=len):
-        seen, gain = following[context], 0.0
-        for token, n in seen.items():
-            p = probability(context, token)  # not kept yet, so the shorter one's
-            gain += n * log((n - 1 + lm_scoring.SMOOTHING * p) / (seen.total() - 1 + lm_scoring.SMOOTHING) / p)
-        if gain >= lm_scoring.LEAST_GAIN:
-            kept.add(context)
-    assert {len(c) for c in kept} == set(lengths) and len(kept) < len(following)
+    tree = PlainTree([_tokens(t) for i, t in texts.items() if i % 3], lengths)
+    counts = tree.counts
+    assert {len(c) for c in tree.kept} == set(lengths) and len(tree.kept) < len(tree.following)
 
     docs = spark.createDataFrame([*texts.items(), (33, shared)], "doc_id bigint, text string").repartition(4)
     found = lm_scoring.score_texts(docs, F.col("doc_id") % 3 != 0, lengths)
@@ -118,10 +130,8 @@ def test_suffix_tree_scores(spark):
     for i, text in texts.items():
         tokens, row = _tokens(text), rows[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in counts for w in tokens), counts.total())
-        assert row.base_score == pytest.approx(sum(log10(probability((), w)) for w in tokens))
-        longest = [max((n for n in lengths if n <= at), default=0) for at in range(len(tokens))]
-        score = sum(log10(probability(tuple(tokens[at - n : at]), w)) for at, (n, w) in enumerate(zip(longest, tokens)))
-        assert row.score == pytest.approx(score), i
+        assert row.base_score == pytest.approx(tree.base_score(tokens))
+        assert row.score == pytest.approx(tree.score(tokens)), i
 
 
 def test_repeated_passages_score_higher(spark):
@@ -129,4 +139,15 @@ def test_repeated_passages_score_higher(spark):
     texts = {1: passage(1, 200), 2: passage(1, 200), 4: passage(2, 200), 5: None, 6: "new " + passage(1, 200)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     gain = {i: r.score - r.base_score for i, r in by_id(lm_scoring.score_texts(docs, F.col("doc_id") < 5)).items()}
-    assert gain[4] == gain[5] == 0 and min(gain[1], gain[2], gain[6]) > 150
+    tree = PlainTree([_tokens(t) for i, t in texts.items() if i < 5], lm_scoring.LENGTHS)
+    # The lone one gains only what short contexts tell of it, and a text without words nothing.
+    assert gain == pytest.approx({i: tree.score(_tokens(t)) - tree.base_score(_tokens(t)) for i, t in texts.items()}, abs=1e-6)
+    assert gain[5] == 0 and min(gain[1], gain[2], gain[6]) > 150 > gain[4]
+
+
+def test_short_contexts_are_learned(spark):
+    """Made-up texts in which one word always follows another, among words in random order."""
+    words = [f"{passage(i, 9)} kuro mavi {passage(i + 500, 9)}" for i in range(40)]
+    docs = spark.createDataFrame([*enumerate(words), (90, "kuro mavi"), (91, "mavi kuro")], "doc_id bigint, text string")
+    gain = {i: r.score - r.base_score for i, r in by_id(lm_scoring.score_texts(docs, F.col("doc_id") < 40)).items()}
+    assert gain[90] > 1 > 0 > gain[91]
