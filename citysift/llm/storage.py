@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from citysift.session import stored
+from citysift.session import fresh_work_dir, stored
 
-__all__ = ["stored", "stored_alone", "use_text_batches"]
+__all__ = ["stored", "stored_for_now", "use_text_batches"]
 
 #: Whether Spark removes the shuffle files of a query when it ends, not some time later.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,18 +27,30 @@ def use_text_batches(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def stored_alone(table: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`stored`, and the shuffle files that the table came from are removed at once.
+def stored_for_now(tables: Sequence[DataFrame], purpose: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like :func:`stored` for tables of packed arrays, one after the other into one.
 
-    For operators of many steps, whose shuffles would otherwise fill the disks together.
+    Also returns a function that removes what was written, for when no step needs it any
+    more.  The shuffle files that a table came from are removed before the next one.
+    For operators of many steps, whose tables and shuffles would otherwise fill the
+    disks together.
     """
-    conf = table.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP, None)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    spark = tables[0].sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    path = fresh_work_dir(spark, purpose)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return stored(table, purpose)
+        for table in tables:
+            # Packed arrays are compressed already, and no two are equal.
+            table.write.mode("append").options(**{"compression": "none", "parquet.enable.dictionary": "false"}).parquet(path)
     finally:
         if before is None:
-            conf.unset(SHUFFLE_CLEANUP)
+            spark.conf.unset(SHUFFLE_CLEANUP)
         else:
-            conf.set(SHUFFLE_CLEANUP, before)
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+    def remove() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(tables[0].schema).parquet(path), remove

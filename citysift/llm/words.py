@@ -123,12 +123,18 @@ def hash_windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.n
     n = len(hashes)
     if n < size:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    ends = np.repeat(first[1:], np.diff(first))
+    at = np.flatnonzero(np.arange(n) + size <= ends)
+    return hash_windows_at(hashes, at, size), at
+
+
+def hash_windows_at(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hashes of the windows of ``size`` consecutive words that begin at the given ones."""
+    n = len(hashes)
     powers, inverses = _power_tables(_WORD_BASE, n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(hashes * powers[:n], out=sums[1:])
-    ends = np.repeat(first[1:], np.diff(first))
-    at = np.flatnonzero(np.arange(n) + size <= ends)
-    return mix((sums[at + size] - sums[at]) * inverses[at]), at
+    return mix((sums[at + size] - sums[at]) * inverses[at])
 
 
 def window_anchors(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from math import log, log10
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from citysift.llm import lm_scoring, quality_rules
+from citysift.session import checkpoint_root
 from tests.llm.test_corpus_operators import by_id, passage
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,3 +154,17 @@ def test_short_contexts_are_learned(spark):
     docs = spark.createDataFrame([*enumerate(words), (90, "kuro mavi"), (91, "mavi kuro")], "doc_id bigint, text string")
     gain = {i: r.score - r.base_score for i, r in by_id(lm_scoring.score_texts(docs, F.col("doc_id") < 40)).items()}
     assert gain[90] > 1 > 0 > gain[91]
+
+
+def test_blocks_share_their_counts_and_leave_nothing_behind(spark, monkeypatch):
+    """Made-up texts in many blocks and groups of sums score like the plain tree; only the scores stay on disk."""
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(lm_scoring, "GROUP_TOKENS", 900)
+    texts, lengths = TEXTS | {40: passage(3, 70), 41: "new " + passage(3, 70)}, (1, 2)
+    tree = PlainTree([_tokens(t) for i, t in texts.items() if i % 3], lengths)
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(root.iterdir())
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    rows = by_id(lm_scoring.score_texts(docs, F.col("doc_id") % 3 != 0, lengths))
+    assert {i: r.score for i, r in rows.items()} == pytest.approx({i: tree.score(_tokens(t)) for i, t in texts.items()})
+    assert [p.name.split("-")[:2] for p in set(root.iterdir()) - before] == [["text", "scores"]]
